@@ -139,6 +139,59 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, kpi: Kpi, days: list
     return rs
 
 
+def first_stored_fill_facts(tables: Tables, as_of: dt.date) -> DataFrame:
+    """Fill lines behind each day's stored frame if the job had run daily through the month.
+
+    A run on day r sees mail sent before r + 1 and uses the latest visible copy
+    of each file name.  So a copy is current for runs in
+    ``[max(sent day, file day), sent day of the next copy - 1]``, and day d is
+    stored by the first run at which a current copy of a day-d sheet has
+    lines.  All of this is computed per attachment with one window over the
+    copies of each file name (a handful of resends) and two aggregates, so
+    the whole month is one plan instead of one job per day.
+    """
+    from pyspark.sql import Window
+    from supplygrid.sources.mail import fill_candidates
+
+    first = month_start(as_of)
+    copies = fill_candidates(tables.mail).where(F.col("file_day").between(F.lit(first), F.lit(as_of)))
+    order = Window.partitionBy("file_name").orderBy("sent_at", "attachment_id")
+    copies = copies.select(
+        "attachment_id", "file_day",
+        F.greatest(F.to_date("sent_at"), F.col("file_day")).alias("lo"),
+        F.least(F.coalesce(F.date_sub(F.lead(F.to_date("sent_at")).over(order), 1), F.lit(as_of)),
+                F.lit(as_of)).alias("hi"))
+    copies = copies.where(F.col("lo") <= F.col("hi"))
+    with_lines = tables.fill_lines.select("attachment_id").distinct()
+    first_run = (copies.join(with_lines, "attachment_id", "left_semi")
+                 .groupBy("file_day").agg(F.min("lo").alias("run")))
+    current = (copies.join(first_run, "file_day")
+               .where(F.col("run").between(F.col("lo"), F.col("hi")))
+               .select("attachment_id", F.col("file_day").alias("day")))
+    return tables.fill_lines.join(current, "attachment_id").select(
+        "attachment_id", "day",
+        F.upper("local_sales_region_4").alias("town"), F.upper("pack_size").alias("basepack"),
+        F.col("cs").alias("ord_qty"), F.col("cs_1").alias("inv_qty"))
+
+
+def backfill_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> ReportStore:
+    """Store the daily fill frames of as_of's month as daily runs would have, in one plan.
+
+    Days already stored are kept as they are (write-once).
+    """
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables, as_of)
+    month = month_start(as_of)
+    rs = ReportStore(spark, store or work_path(spark, "refresh"))
+    stored = [p for p in rs.stored_periods("sccf", "frames", f"{month:%Y-%m}") if len(p) == len("yyyy-MM-dd")]
+    periods = month_periods(as_of, daily=True, rolling=False).without_days(stored)
+    facts = first_stored_fill_facts(tables, as_of)
+    frames = frames_from_cells(period_cells(daily_cells(facts, SCCF), SCCF, periods),
+                               load_targets(tables, month), SCCF, periods)
+    rs.append_new(typed(_with_month(frames.select(*frame_columns(SCCF)), month)), "sccf", "frames")
+    return rs
+
+
 def _month_days(tables: Tables, as_of=None) -> tuple[dt.date, list[dt.date]]:
     end = resolve_as_of(tables, as_of)
     first = month_start(end)
@@ -146,17 +199,26 @@ def _month_days(tables: Tables, as_of=None) -> tuple[dt.date, list[dt.date]]:
 
 
 def refresh_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
-    """Daily reruns through a month; the daily fill frames stored once by the first run with data."""
-    first, days = _month_days(Tables(spark, tables_dir), as_of)
-    rs = replay_daily_runs(spark, tables_dir, SCCF, days, store or work_path(spark, "refresh"))
-    frames = stored_frames(rs, SCCF, first, flagged=False)
-    return frames.where(F.length("period") == 10)
+    """Daily fill frames of a month as stored by daily runs: each day by the first run with its lines."""
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables, as_of)
+    rs = backfill_daily_store(spark, tables_dir, as_of, store)
+    frames = stored_frames(rs, SCCF, month_start(as_of), flagged=False)
+    return frames.where(F.length("period") == len("yyyy-MM-dd"))
 
 
 def replace_rolling_reports(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
-    """Daily reruns through a month; the month-to-date and ten-day frames left by the last run."""
-    first, days = _month_days(Tables(spark, tables_dir), as_of)
-    rs = replay_daily_runs(spark, tables_dir, SCCF, days, store or work_path(spark, "refresh"))
-    frames = stored_frames(rs, SCCF, first, flagged=False)
-    return frames.where(F.length("period") != 10)
+    """Month-to-date and ten-day fill frames after the month's daily runs.
 
+    Daily runs replace these partitions each time, so after the run of
+    ``as_of`` (seeing mail sent before the next day) they reflect every file
+    seen; the daily partitions are backfilled first and left untouched.
+    """
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables, as_of)
+    path = store or work_path(spark, "refresh")
+    backfill_daily_store(spark, tables_dir, as_of, path)
+    cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    rs = run_report(spark, tables_dir, SCCF, as_of, path, sent_before=cutoff, with_extras=False)
+    frames = stored_frames(rs, SCCF, month_start(as_of), flagged=False)
+    return frames.where(F.length("period") != len("yyyy-MM-dd"))

@@ -156,3 +156,16 @@ def test_streaming_refresh_survives_restart(spark, data_root, tmp_path):
     assert normalized(state.frames().collect()) == normalized(expected.collect())
     from supplygrid.plans import trends
     assert normalized(state.trend().collect()) == normalized(trends.sccf_trend(spark, folder).collect())
+
+
+def test_one_plan_backfill_equals_daily_reruns(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    days = [dt.date(2024, 6, d) for d in range(1, 31)]
+    looped = jobs.replay_daily_runs(spark, folder, SCCF, days, str(tmp_path / "loop"))
+    daily = F.length("period") == 10
+    want = looped.read("sccf", "frames").where(daily).drop("below", "month")
+    got = jobs.refresh_daily_store(spark, folder, store=str(tmp_path / "plan"))
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    rolling = jobs.replace_rolling_reports(spark, folder, store=str(tmp_path / "plan2"))
+    want_rolling = looped.read("sccf", "frames").where(~daily).drop("below", "month")
+    assert normalized(rolling.select(*want_rolling.columns).collect()) == normalized(want_rolling.collect())
