@@ -202,6 +202,9 @@ QMIX_PERIOD_FRAMES = BOTH_FEEDS + "," + _frames("qmix", RPL_JUNE, RPL_PERIODS, T
 ACH_PERIOD_FRAMES = BOTH_FEEDS + "," + _frames("ach", FILL_JUNE, FILL_PERIODS, True).strip("\n")
 STOCK_PERIOD_FRAMES = BOTH_FEEDS + "," + _frames("stock", RPL_JUNE, STOCK_DAYS, True).strip("\n")
 SCCF_PERIOD_REPORTS = SCCF_PERIOD_FRAMES + "\nSELECT * FROM frame"
+QMIX_PERIOD_REPORTS = QMIX_PERIOD_FRAMES + "\nSELECT * FROM frame"
+ACH_PERIOD_REPORTS = ACH_PERIOD_FRAMES + "\nSELECT * FROM frame"
+STOCK_PERIOD_REPORTS = STOCK_PERIOD_FRAMES + "\nSELECT * FROM frame"
 
 # Month benchmarks over all loaded facts of June.
 BENCH_CTE = """
@@ -589,6 +592,9 @@ QUERIES: dict[str, str] = {
     "sccf_matrix_null_fill": SCCF_MATRIX_NULL_FILL,
     "sccf_matrix_category_fanout": SCCF_MATRIX_CATEGORY_FANOUT,
     "sccf_period_reports": SCCF_PERIOD_REPORTS,
+    "qmix_period_reports": QMIX_PERIOD_REPORTS,
+    "ach_period_reports": ACH_PERIOD_REPORTS,
+    "stock_period_reports": STOCK_PERIOD_REPORTS,
     "town_margins": TOWN_MARGINS,
     "basepack_margins": BASEPACK_MARGINS,
     "national_summary": NATIONAL_SUMMARY,

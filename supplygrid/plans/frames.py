@@ -288,3 +288,45 @@ def town_kpi_scorecard(spark: SparkSession, tables_dir: str, as_of=None) -> Data
         "town", SCCF.value().alias("sccf"), QMIX.value().alias("qmix"), ACH.value().alias("ach"),
         F.col("stock").cast("decimal(28,2)").alias("stock"), "stock_day",
         share("town_tgt_cr", total_target_value(targets)).alias("share"))
+
+
+# ---------------------------------------------------------------- the other KPIs' period reports
+
+def qmix_period_reports(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Quality-of-mix frames of every non-empty day, MTD and the ten-day periods of a month."""
+    return typed(public(period_frames(spark, tables_dir, QMIX, as_of), QMIX))
+
+
+def ach_period_reports(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Sales-achievement frames of all periods of a month (full monthly targets in every period)."""
+    return typed(public(period_frames(spark, tables_dir, ACH, as_of), ACH))
+
+
+def stock_period_reports(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Stock frames of every report day of a month (stock is a snapshot: no MTD or TDP)."""
+    return typed(public(period_frames(spark, tables_dir, STOCK, as_of), STOCK))
+
+
+def _all_kpis(spark: SparkSession, tables_dir: str, as_of, build) -> DataFrame:
+    out = None
+    for kpi in (SCCF, QMIX, ACH, STOCK):
+        part = build(period_frames(spark, tables_dir, kpi, as_of), kpi).withColumnRenamed(kpi.name, "value")
+        part = part.select(F.lit(kpi.name).alias("kpi"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def kpi_town_margins(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Town margins of every KPI and period of a month: position, share, cumulative share, value."""
+    return _all_kpis(spark, tables_dir, as_of,
+                     lambda f, k: margins.town_margins(f, k).withColumn(k.name, F.col(k.name).cast("double")))
+
+
+def kpi_national_summary(spark: SparkSession, tables_dir: str, as_of=None,
+                         excluded: Sequence[str] = margins.SPECIAL_CHANNELS) -> DataFrame:
+    """National value of every KPI and period of a month, with and without the special channels."""
+    def build(f, k):
+        n = margins.national_summary(f, k, excluded)
+        return n.select("period", F.col(f"national_{k.name}").cast("double").alias(k.name),
+                        F.col(f"national_{k.name}_excl").cast("double").alias("value_excl"))
+    return _all_kpis(spark, tables_dir, as_of, build)

@@ -168,7 +168,8 @@ def first_stored_fill_facts(tables: Tables, as_of: dt.date) -> DataFrame:
     current = (copies.join(first_run, "file_day")
                .where(F.col("run").between(F.col("lo"), F.col("hi")))
                .select("attachment_id", F.col("file_day").alias("day")))
-    return tables.fill_lines.join(current, "attachment_id").select(
+    from supplygrid.sources.joins import join_attachments
+    return join_attachments(tables.fill_lines, current).select(
         "attachment_id", "day",
         F.upper("local_sales_region_4").alias("town"), F.upper("pack_size").alias("basepack"),
         F.col("cs").alias("ord_qty"), F.col("cs_1").alias("inv_qty"))

@@ -9,9 +9,8 @@
 
 Keys are upper-cased and otherwise kept as typed; repeated lines stay, since
 the sheets are the system of record and every line counts.  Lines joined to
-the chosen attachments is the one join that sees raw volume; Spark plans it
-as a broadcast hash join while the chosen-attachment list is below the
-broadcast threshold and as a sort-merge join (with AQE skew splitting) past it.
+the chosen attachments is the one join that sees raw volume; see
+``sources.joins`` for its size-checked broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplygrid.functions import is_blank, normalize_key, parse_report_date
+from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.mail import select_fulfilment, select_replenishment
 from supplygrid.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def replenishment_lines(tables: Tables, start: dt.date | None = None,
     Keeps ``raw_date`` and ``sent_day`` next to the fact columns.
     """
     chosen = select_replenishment(tables.mail, start, end).select("attachment_id", "sent_day")
-    return (tables.rpl_lines.join(chosen, "attachment_id")
+    return (join_attachments(tables.rpl_lines, chosen)
             .select("attachment_id",
                     parse_report_date("report_date").alias("day"),
                     normalize_key("town").alias("town"),
@@ -82,8 +82,8 @@ def _any_negative(cols):
 def quarantine_replenishment(tables: Tables, start: dt.date | None = None,
                              end: dt.date | None = None) -> DataFrame:
     """Counted replenishment lines that cannot be used, with the first failing check."""
-    lines = (select_replenishment(tables.mail, start, end).select("attachment_id")
-             .join(tables.rpl_lines, "attachment_id"))
+    chosen = select_replenishment(tables.mail, start, end).select("attachment_id")
+    lines = join_attachments(tables.rpl_lines, chosen)
     measures = [F.col("proposed_qty"), F.col("norm_qty"), F.col("stock_on_hand")]
     reason = (F.when(parse_report_date("report_date").isNull(), F.lit("date"))
               .when(is_blank("town") | is_blank("basepack"), F.lit("key"))
@@ -100,7 +100,7 @@ def fulfilment_lines(tables: Tables, start: dt.date | None = None,
                      end: dt.date | None = None) -> DataFrame:
     """Lines of the chosen fill sheets with the source measures and the file day."""
     chosen = select_fulfilment(tables.mail, start, end).select("attachment_id", "file_day")
-    return tables.fill_lines.join(chosen, "attachment_id")
+    return join_attachments(tables.fill_lines, chosen)
 
 
 def load_fulfilment(tables: Tables, start: dt.date | None = None,

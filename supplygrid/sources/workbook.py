@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -143,6 +145,8 @@ def read_sheets(spark: SparkSession, path: str, sheet: str, header_row: int,
                     out.append([p, fname, *row])
             yield pd.DataFrame(out, columns=names)
 
+    # Executors get the parser with the task, so the package need not be installed on them.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path))
     return files.select("path", "content").mapInPandas(parse, schema)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from supplygrid.functions import normalize_key, parse_report_date
 from supplygrid.plans.context import materialize, work_path
 from supplygrid.sources import mail as mail_rules
+from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.facts import FILL_FACT_COLUMNS, RPL_FACT_COLUMNS
 from supplygrid.sources.tables import Tables
 
@@ -110,7 +111,7 @@ def _fill_candidates(mail: DataFrame) -> DataFrame:
 
 def _fill_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
     dated = _fill_candidates(tables.mail).select("attachment_id", "file_day").join(chosen, "attachment_id")
-    return tables.fill_lines.join(dated, "attachment_id").select(
+    return join_attachments(tables.fill_lines, dated).select(
         "attachment_id", F.col("file_day").alias("day"),
         normalize_key("local_sales_region_4").alias("town"), normalize_key("pack_size").alias("basepack"),
         F.col("cs").alias("ord_qty"), F.col("cs_1").alias("inv_qty"))
@@ -121,7 +122,7 @@ def _rpl_candidates(mail: DataFrame) -> DataFrame:
 
 
 def _rpl_raw(tables: Tables, chosen: DataFrame) -> DataFrame:
-    return tables.rpl_lines.join(chosen, "attachment_id").withColumn("day", parse_report_date("report_date"))
+    return join_attachments(tables.rpl_lines, chosen).withColumn("day", parse_report_date("report_date"))
 
 
 def _rpl_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
