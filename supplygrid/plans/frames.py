@@ -61,8 +61,10 @@ def kpi_frames(tables: Tables, kpi: Kpi, periods: Periods, month: dt.date, facts
 
 
 def matrix(spark: SparkSession, tables_dir: str, kpi: Kpi, start=None, end=None,
-           category_fanout: bool = False, null_fill: float | None = None) -> DataFrame:
-    tables = Tables(spark, tables_dir)
+           category_fanout: bool = False, null_fill: float | None = None,
+           facts_dir: str | None = None) -> DataFrame:
+    """A KPI's frame of one period [start, end] (default: the report month)."""
+    tables = Tables(spark, tables_dir, facts_dir=facts_dir)
     a, b = resolve_range(tables, start, end)
     frames = kpi_frames(tables, kpi, single_period(a, b), month_start(a), b, category_fanout, null_fill)
     return typed(public(frames, kpi, with_period=False))
@@ -112,9 +114,10 @@ def stock_matrix(spark: SparkSession, tables_dir: str, day=None, as_of=None) ->
     return typed(public(frames, STOCK, with_period=False))
 
 
-def period_frames(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None) -> DataFrame:
+def period_frames(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None,
+                  facts_dir: str | None = None) -> DataFrame:
     """Frames of every non-empty day, MTD and the three ten-day periods of as_of's month."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, facts_dir=facts_dir)
     as_of = resolve_as_of(tables, as_of)
     periods = month_periods(as_of, daily=True, rolling=not kpi.daily_only)
     return kpi_frames(tables, kpi, periods, month_start(as_of), as_of)

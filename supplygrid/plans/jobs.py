@@ -38,9 +38,15 @@ def _with_month(df: DataFrame, month: dt.date) -> DataFrame:
 
 
 def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store: str | None = None,
-               sent_before: dt.datetime | None = None, with_extras: bool = True) -> ReportStore:
-    """One run of a KPI's monthly report job into ``store``; returns the store."""
-    tables = Tables(spark, tables_dir, sent_before)
+               sent_before: dt.datetime | None = None, with_extras: bool = True,
+               facts_dir: str | None = None) -> ReportStore:
+    """One run of a KPI's monthly report job into ``store``; returns the store.
+
+    ``facts_dir`` points at the curated day-partitioned fact tables kept by
+    the incremental jobs; the run then reads only its month's partitions
+    instead of scanning every sheet line.
+    """
+    tables = Tables(spark, tables_dir, sent_before, facts_dir)
     as_of = resolve_as_of(tables, as_of)
     month = month_start(as_of)
     mtext = f"{month:%Y-%m}"
@@ -90,31 +96,36 @@ def stored_frames(rs: ReportStore, kpi: Kpi, month: dt.date, flagged: bool | Non
     return df.where(F.col("month") == f"{month:%Y-%m}").select(*cols)
 
 
-def _job(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store: str | None = None) -> DataFrame:
+def _job(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store: str | None = None,
+         facts_dir: str | None = None) -> DataFrame:
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
-    rs = run_report(spark, tables_dir, kpi, as_of, store)
+    rs = run_report(spark, tables_dir, kpi, as_of, store, facts_dir=facts_dir)
     return stored_frames(rs, kpi, month_start(as_of))
 
 
-def sccf_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+def sccf_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None,
+                    facts_dir: str | None = None) -> DataFrame:
     """Monthly case-fill job; returns the stored frames of the month with the below-benchmark flag."""
-    return _job(spark, tables_dir, SCCF, as_of, store)
+    return _job(spark, tables_dir, SCCF, as_of, store, facts_dir)
 
 
-def qmix_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+def qmix_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None,
+                    facts_dir: str | None = None) -> DataFrame:
     """Monthly quality-of-mix job (sheets chosen by sent date); returns the stored frames."""
-    return _job(spark, tables_dir, QMIX, as_of, store)
+    return _job(spark, tables_dir, QMIX, as_of, store, facts_dir)
 
 
-def ach_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+def ach_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None,
+                   facts_dir: str | None = None) -> DataFrame:
     """Monthly sales-achievement job, with the target reconciliation; returns the stored frames."""
-    return _job(spark, tables_dir, ACH, as_of, store)
+    return _job(spark, tables_dir, ACH, as_of, store, facts_dir)
 
 
-def stock_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+def stock_report_job(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None,
+                     facts_dir: str | None = None) -> DataFrame:
     """Daily stock job: a stock frame per report day of the month and the stock trend."""
-    return _job(spark, tables_dir, STOCK, as_of, store)
+    return _job(spark, tables_dir, STOCK, as_of, store, facts_dir)
 
 
 def list_stored_reports(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:

@@ -65,10 +65,26 @@ def replenishment_lines(tables: Tables, start: dt.date | None = None,
                     "sent_day"))
 
 
+def _between(col: str, start: dt.date | None, end: dt.date | None):
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col(col) <= F.lit(end))
+    return cond
+
+
 def load_replenishment(tables: Tables, start: dt.date | None = None,
                        end: dt.date | None = None, with_sent_day: bool = False) -> DataFrame:
-    """Replenishment facts of sheets sent in [start, end]; undated lines are left out."""
+    """Replenishment facts of sheets sent in [start, end]; undated lines are left out.
+
+    With curated fact tables the lines come from there (same rows); filters
+    on ``day`` downstream then prune its partitions.
+    """
     cols = RPL_FACT_COLUMNS + (["sent_day"] if with_sent_day else [])
+    curated = tables.curated("replenishment")
+    if curated is not None:
+        return curated.where(_between("sent_day", start, end)).select(*cols)
     return replenishment_lines(tables, start, end).where(F.col("day").isNotNull()).select(*cols)
 
 
@@ -105,7 +121,13 @@ def fulfilment_lines(tables: Tables, start: dt.date | None = None,
 
 def load_fulfilment(tables: Tables, start: dt.date | None = None,
                     end: dt.date | None = None) -> DataFrame:
-    """Fill facts of sheets whose file-name date lies in [start, end]."""
+    """Fill facts of sheets whose file-name date lies in [start, end].
+
+    With curated fact tables the range is a partition filter on ``day``.
+    """
+    curated = tables.curated("fill")
+    if curated is not None:
+        return curated.where(_between("day", start, end)).select(*FILL_FACT_COLUMNS)
     return fulfilment_lines(tables, start, end).select(
         "attachment_id",
         F.col("file_day").alias("day"),

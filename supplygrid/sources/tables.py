@@ -44,6 +44,13 @@ class Tables:
     spark: SparkSession
     tables_dir: str
     sent_before: dt.datetime | None = None  # only mail sent strictly before this moment is visible
+    facts_dir: str | None = None  # curated day-partitioned fact tables kept by the incremental jobs
+
+    def curated(self, feed: str) -> DataFrame | None:
+        """The curated fact table of a feed ('fill' or 'replenishment'), when ``facts_dir`` is set."""
+        if self.facts_dir is None:
+            return None
+        return self.spark.read.parquet(f"{self.facts_dir.rstrip('/')}/{feed}/facts")
 
     def read(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         return conform(self.spark.read.parquet(table_path(self.tables_dir, name)), columns, name)

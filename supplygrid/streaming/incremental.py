@@ -78,7 +78,8 @@ class IncrementalFacts:
             old_reg.select("attachment_id"), "attachment_id", "left_anti")
         keep = new_reg.join(winners.select("attachment_id"), "attachment_id", "left_anti")
 
-        new_lines = self.lines_of(tables, winners.select("attachment_id"))
+        new_lines = self.lines_of(tables, winners.select(
+            "attachment_id", F.to_date("sent_at").alias("sent_day")))
         old = self.facts()
         if old is None:
             rewritten = new_lines
@@ -128,7 +129,7 @@ def _rpl_raw(tables: Tables, chosen: DataFrame) -> DataFrame:
 def _rpl_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
     return _rpl_raw(tables, chosen).where(F.col("day").isNotNull()).select(
         "attachment_id", "day", normalize_key("town").alias("town"), normalize_key("basepack").alias("basepack"),
-        "proposed_qty", "norm_qty", F.col("stock_on_hand").alias("stock"))
+        "proposed_qty", "norm_qty", F.col("stock_on_hand").alias("stock"), "sent_day")
 
 
 def _rpl_quarantine(tables: Tables, chosen: DataFrame) -> DataFrame:
@@ -141,8 +142,8 @@ def fill_fact_table(spark: SparkSession, path: str) -> IncrementalFacts:
 
 
 def replenishment_fact_table(spark: SparkSession, path: str) -> IncrementalFacts:
-    return IncrementalFacts(spark, path, "stored_name", _rpl_candidates, _rpl_lines, RPL_FACT_COLUMNS,
-                            _rpl_quarantine)
+    return IncrementalFacts(spark, path, "stored_name", _rpl_candidates, _rpl_lines,
+                            RPL_FACT_COLUMNS + ["sent_day"], _rpl_quarantine)
 
 
 def month_boundaries(tables: Tables) -> list[dt.datetime]:
@@ -169,14 +170,20 @@ def run_batches(table: IncrementalFacts, tables: Tables, boundaries: list[dt.dat
 
 
 def upsert_fill_facts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Fill-fact table built from monthly mail batches; equals loading every chosen sheet at once."""
+    """Fill-fact table built from monthly mail batches; equals loading every chosen sheet at once.
+
+    ``out`` is the curated facts folder (``Tables(facts_dir=out)`` reads it back).
+    """
     tables = Tables(spark, tables_dir)
-    table = fill_fact_table(spark, out or work_path(spark, "fill-facts"))
+    table = fill_fact_table(spark, f"{out or work_path(spark, 'curated')}/fill")
     return run_batches(table, tables, month_boundaries(tables))
 
 
 def append_replenishment_facts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Replenishment-fact table built from monthly mail batches, late lines included."""
+    """Replenishment-fact table built from monthly mail batches, late lines included.
+
+    ``out`` is the curated facts folder; the table also keeps each sheet's sent day.
+    """
     tables = Tables(spark, tables_dir)
-    table = replenishment_fact_table(spark, out or work_path(spark, "rpl-facts"))
-    return run_batches(table, tables, month_boundaries(tables))
+    table = replenishment_fact_table(spark, f"{out or work_path(spark, 'curated')}/replenishment")
+    return run_batches(table, tables, month_boundaries(tables)).select(*RPL_FACT_COLUMNS)

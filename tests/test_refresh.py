@@ -13,7 +13,7 @@ from compare import normalized
 from supplygrid.plans import frames, ingest, jobs
 from supplygrid.sinks.store import ReportStore
 from supplygrid.streaming import incremental, refresh
-from supplygrid.operators.kpi import SCCF
+from supplygrid.operators.kpi import QMIX, SCCF
 from supplygrid.sources.tables import Tables
 
 MAIL = ("attachment_id bigint, message_id bigint, sent_at timestamp_ntz, subject string, "
@@ -125,7 +125,7 @@ def test_replayed_batch_counts_once(spark, data_root, tmp_path):
             table.merge(tables, prev, b, i)  # the same batch again, as after a crash before its log entry
         prev = b
     expected = ingest.load_replenishment(spark, folder, out=str(tmp_path / "direct"))
-    assert normalized(table.facts().collect()) == normalized(expected.collect())
+    assert normalized(table.facts().select(*expected.columns).collect()) == normalized(expected.collect())
 
 
 def test_streaming_refresh_survives_restart(spark, data_root, tmp_path):
@@ -169,3 +169,16 @@ def test_one_plan_backfill_equals_daily_reruns(spark, data_root, tmp_path):
     rolling = jobs.replace_rolling_reports(spark, folder, store=str(tmp_path / "plan2"))
     want_rolling = looped.read("sccf", "frames").where(~daily).drop("below", "month")
     assert normalized(rolling.select(*want_rolling.columns).collect()) == normalized(want_rolling.collect())
+
+
+def test_curated_facts_give_the_same_reports(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    curated = str(tmp_path / "curated")
+    incremental.upsert_fill_facts(spark, folder, curated)
+    incremental.append_replenishment_facts(spark, folder, curated)
+    for kpi in (SCCF, QMIX):
+        raw = frames.period_frames(spark, folder, kpi)
+        fast = frames.period_frames(spark, folder, kpi, facts_dir=curated)
+        assert normalized(raw.collect()) == normalized(fast.collect())
+        plan = fast._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan
