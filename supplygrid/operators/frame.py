@@ -29,13 +29,7 @@ from pyspark.sql import functions as F
 from supplygrid.functions import label_unspecified, share
 from supplygrid.operators.kpi import Kpi, cell_sums
 from supplygrid.operators.periods import Periods, label_days
-from supplygrid.operators.targets import (
-    basepack_totals,
-    category_lookup,
-    cell_targets,
-    total_target_value,
-    town_totals,
-)
+from supplygrid.operators.targets import level, member_rollups, total_target_value
 
 HIDDEN = ["bp_tgt_cr", "town_tgt_cr", "tot_tgt_cr"]
 
@@ -75,19 +69,29 @@ def frames_from_cells(cells: DataFrame, targets: DataFrame, kpi: Kpi, periods: P
     Returns the public frame columns plus ``HIDDEN`` target sums used by the
     margin operators.
     """
-    present = _present_periods(cells, periods)
     candidates = periods.candidate_labels()
 
     def per_period(df: DataFrame) -> DataFrame:
-        return df.withColumn("period", F.explode(candidates)).join(present, "period", "left_semi")
-
+        exploded = df.withColumn("period", F.explode(candidates))
+        if periods.daily is None:
+            return exploded  # fixed periods always exist
+        return exploded.join(_present_periods(cells, periods), "period", "left_semi")
+
+    rollups = member_rollups(targets)
+    bp = level(rollups, 1).select("basepack", F.col("tgt_cr").alias("bp_tgt_cr"))
+    tw = level(rollups, 2).select("town", F.col("tgt_cr").alias("town_tgt_cr"))
+    if category_fanout:
+        categories = (targets.where(F.col("basepack").isNotNull() & F.col("category").isNotNull())
+                      .select("basepack", "category").distinct())
+    else:
+        categories = level(rollups, 1).select("basepack", "category")
     frame = cells
     if kpi.uses_cell_target:
-        frame = frame.join(cell_targets(targets), ["basepack", "town"], "left")
+        frame = frame.join(level(rollups, 0).select("basepack", "town", "tgt_cs"), ["basepack", "town"], "left")
     frame = (frame
-             .join(per_period(basepack_totals(targets)), ["period", "basepack"], "full")
-             .join(per_period(town_totals(targets)), ["period", "town"], "full")
-             .join(category_lookup(targets, category_fanout), "basepack", "left")
+             .join(per_period(bp), ["period", "basepack"], "full")
+             .join(per_period(tw), ["period", "town"], "full")
+             .join(categories, "basepack", "left")
              .withColumn("tot_tgt_cr", total_target_value(targets)))
     values = [F.col(c) for c in kpi.summed]
     if kpi.has_own_column:
