@@ -565,6 +565,26 @@ DISPLAY_SENTINELS = (
     "UNION ALL\n"
     "SELECT 'stock', basepack, town, coalesce(CAST(stock AS DOUBLE), -1) FROM (" + STOCK_MATRIX + ")")
 
+# Month-to-date and ten-day frames from mail sent before 1 July (what the last daily run sees).
+REPLACE_ROLLING_REPORTS = SCCF_PERIOD_FRAMES.replace(
+    "WHERE sent_at IS NOT NULL AND coalesce(strpos(lower(subject), 'secondary ccfot') > 0, false)",
+    "WHERE sent_at IS NOT NULL AND sent_at < TIMESTAMP '2024-07-01 00:00:00'"
+    " AND coalesce(strpos(lower(subject), 'secondary ccfot') > 0, false)", 1) + (
+    "\nSELECT * FROM frame WHERE period NOT LIKE '____-__-__'")
+
+# Stored (kpi, month, period) after the four monthly jobs of June.
+LIST_STORED_REPORTS = _with(FILL_MAIL, RPL_JUNE_MAIL) + """,
+fixed AS (SELECT * FROM (VALUES ('2024-06-MTD'), ('2024-06-TDP1'), ('2024-06-TDP2'), ('2024-06-TDP3'),
+                                ('2024-06-trends')) v(period)),
+fill_labels AS (SELECT DISTINCT strftime(day, '%Y-%m-%d') AS period FROM fill_facts_all
+              WHERE day BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'),
+rpl_labels AS (SELECT DISTINCT strftime(day, '%Y-%m-%d') AS period FROM rpl_facts_all
+             WHERE day BETWEEN DATE '2024-06-01' AND DATE '2024-06-30')
+SELECT 'sccf' AS kpi, '2024-06' AS month, period FROM (SELECT * FROM fill_labels UNION SELECT * FROM fixed)
+UNION ALL SELECT 'ach', '2024-06', period FROM (SELECT * FROM fill_labels UNION SELECT * FROM fixed)
+UNION ALL SELECT 'qmix', '2024-06', period FROM (SELECT * FROM rpl_labels UNION SELECT * FROM fixed)
+UNION ALL SELECT 'stock', '2024-06', period FROM (SELECT * FROM rpl_labels UNION SELECT '2024-06-trends')"""
+
 # Each query's SQL, for the queries whose result SQL states exactly.
 QUERIES: dict[str, str] = {
     "select_replenishment_attachments": SELECT_REPLENISHMENT_ATTACHMENTS,
@@ -622,4 +642,6 @@ QUERIES: dict[str, str] = {
     "upsert_fill_facts": UPSERT_FILL_FACTS,
     "append_replenishment_facts": APPEND_REPLENISHMENT_FACTS,
     "streaming_sccf_refresh": STREAMING_SCCF_REFRESH,
+    "replace_rolling_reports": REPLACE_ROLLING_REPORTS,
+    "list_stored_reports": LIST_STORED_REPORTS,
 }

@@ -120,3 +120,10 @@ def test_zero_denominator_and_proposed_above_norm(spark):
            .where(F.col("town") == "T").collect()}
     assert got["P"] is None
     assert got["Q"] == pytest.approx(-0.5)
+
+
+def test_month_spine_follows_the_lagged_day(spark):
+    from supplygrid.operators.periods import month_spine
+
+    days = [r["day"] for r in month_spine(spark, dt.date(2024, 3, 1), lag_days=2).orderBy("day").collect()]
+    assert days[0] == dt.date(2024, 2, 1) and days[-1] == dt.date(2024, 2, 28) and len(days) == 28
