@@ -59,14 +59,6 @@ def cell_targets(targets: DataFrame, measures: tuple[str, ...] = ("tgt_cs",)) ->
             .groupBy("basepack", "town").agg(*[F.sum(m).alias(m) for m in measures]))
 
 
-def category_lookup(targets: DataFrame, fanout: bool = False) -> DataFrame:
-    """Category per basepack: the smallest one, or every distinct one with ``fanout``."""
-    keyed = targets.where(F.col("basepack").isNotNull())
-    if fanout:
-        return keyed.where(F.col("category").isNotNull()).select("basepack", "category").distinct()
-    return keyed.groupBy("basepack").agg(F.min("category").alias("category"))
-
-
 def category_map(targets: DataFrame) -> DataFrame:
     """Distinct basepack-category pairs with the number of categories of the basepack."""
     keyed = targets.where(F.col("basepack").isNotNull())

@@ -2,8 +2,9 @@
 
 A job run for ``as_of`` computes, for as_of's month, the KPI frames of every
 new report day, month to date and the three ten-day periods, flags weak
-cells against the month benchmark, derives town and product margins and the
-national line per period, the daily trend, and KPI-specific extras (the
+cells against the month benchmark, derives town and product margins (flagged
+against the period's national value) and the national line per period, the
+daily trend (flagged against the benchmark), and KPI-specific extras (the
 fill-rate streak alert, the achievement reconciliation), and stores them in
 a :class:`~supplygrid.sinks.store.ReportStore`.
 
@@ -58,8 +59,9 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
 
     daily = materialize(daily_cells(kpi_facts(tables, kpi, month, as_of), kpi))
     frames = frames_from_cells(period_cells(daily, kpi, periods), targets, kpi, periods)
+    bench = flags.benchmark_row(daily, kpi, targets)
     if kpi.flagged:
-        frames = flags.flag_below(frames, kpi, flags.benchmark_row(daily, kpi, targets))
+        frames = flags.flag_below(frames, kpi, bench)
     frames = materialize(_with_month(frames, month))
     is_daily = periods.is_daily(F.col("period"))
 
@@ -71,11 +73,17 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
     cols = frame_columns(kpi) + (["below"] if kpi.flagged else [])
     store_split(typed(frames.select(*cols, "month")), "frames")
     if with_extras:
-        store_split(_with_month(margins.town_margins(frames, kpi), month), "town_margins")
-        store_split(_with_month(margins.basepack_margins(frames, kpi), month), "basepack_margins")
-        store_split(_with_month(margins.national_summary(frames, kpi), month), "national")
+        national = margins.national_summary(frames, kpi)
+        for kind, rows in (("town_margins", margins.town_margins(frames, kpi)),
+                           ("basepack_margins", margins.basepack_margins(frames, kpi))):
+            if kpi.flagged:
+                rows = flag_against_national(rows, national, kpi)
+            store_split(_with_month(rows, month), kind)
+        store_split(_with_month(national, month), "national")
 
     trend = kpi_trend(daily, kpi, targets if kpi.uses_cell_target else None).select(*TREND_COLUMNS[kpi.name])
+    if kpi.flagged:
+        trend = flags.flag_below(trend, kpi, bench)
     rs.replace(trend.withColumn("month", F.lit(mtext)).withColumn("period", F.lit(trend_name(month))),
                kpi.name, "trend")
 
@@ -90,6 +98,14 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
     return rs
 
 
+def flag_against_national(rows: DataFrame, national: DataFrame, kpi: Kpi) -> DataFrame:
+    """Flag margin rows whose KPI is at or below the national value of the same period."""
+    nat = national.select("period", F.col(f"national_{kpi.name}").alias("_national"))
+    return (rows.join(nat, "period", "left")
+            .withColumn("below", flags.below_benchmark(F.col(kpi.name), F.col("_national")))
+            .drop("_national"))
+
+
 def stored_frames(rs: ReportStore, kpi: Kpi, month: dt.date, flagged: bool | None = None) -> DataFrame:
     df = rs.read(kpi.name, "frames")
     cols = frame_columns(kpi) + (["below"] if (kpi.flagged if flagged is None else flagged) else [])

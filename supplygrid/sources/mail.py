@@ -45,13 +45,14 @@ def latest_per(df: DataFrame, key: str, keep: list[str]) -> DataFrame:
 
 
 def replenishment_candidates(mail: DataFrame, start: dt.date | None = None,
-                             end: dt.date | None = None) -> DataFrame:
-    """Replenishment attachments sent within [start, end] with matching subject and name."""
+                             end: dt.date | None = None, subject: str = RPL_SUBJECT,
+                             name: str = RPL_FILE_NAME) -> DataFrame:
+    """Replenishment attachments sent within [start, end] whose subject and name contain the patterns."""
     sent_day = F.to_date("sent_at")
     return (mail
             .where(F.col("sent_at").isNotNull()
-                   & contains_ci("subject", RPL_SUBJECT)
-                   & contains_ci("file_name", RPL_FILE_NAME)
+                   & contains_ci("subject", subject)
+                   & contains_ci("file_name", name)
                    & _within(sent_day, start, end))
             .withColumn("sent_day", sent_day)
             .withColumn("stored_name",
@@ -69,10 +70,10 @@ def select_replenishment(mail: DataFrame, start: dt.date | None = None,
     return chosen.select("attachment_id", "sent_day", "stored_name", "sent_at")
 
 
-def fill_candidates(mail: DataFrame) -> DataFrame:
+def fill_candidates(mail: DataFrame, subject: str = FILL_SUBJECT) -> DataFrame:
     """Fill-report mail attachments (subject match, readable sent time) with their file day."""
     return (mail
-            .where(F.col("sent_at").isNotNull() & contains_ci("subject", FILL_SUBJECT))
+            .where(F.col("sent_at").isNotNull() & contains_ci("subject", subject))
             .withColumn("file_day", date_from_file_name("file_name")))
 
 
@@ -95,7 +96,7 @@ def skipped_fulfilment(mail: DataFrame) -> DataFrame:
     'superseded' when a later copy of the same file name was chosen.
     """
     cands = fill_candidates(mail)
-    chosen = select_fulfilment(mail).select("attachment_id", F.lit(True).alias("_chosen"))
+    chosen = select_fulfilment(mail).select("attachment_id")
     return (cands.join(chosen, "attachment_id", "left_anti")
             .select("attachment_id", "file_name",
                     F.when(F.col("file_day").isNull(), F.lit("no_date"))

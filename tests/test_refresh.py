@@ -182,3 +182,15 @@ def test_curated_facts_give_the_same_reports(spark, data_root, tmp_path):
         assert normalized(raw.collect()) == normalized(fast.collect())
         plan = fast._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_job_flags_margins_against_national_and_trend_against_benchmark(spark, folders):
+    before, _, store = folders
+    jobs.run_report(spark, before, SCCF, dt.date(2024, 6, 5), store)
+    rs = ReportStore(spark, store)
+    tm = rs.read("sccf", "town_margins").where("period = '2024-06-MTD'")
+    national = rs.read("sccf", "national").where("period = '2024-06-MTD'").first()["national_sccf"]
+    for r in tm.collect():
+        assert r["below"] == (r["sccf"] is not None and 0.001 <= r["sccf"] <= national)
+    trend = rs.read("sccf", "trend")
+    assert "below" in trend.columns and trend.where("below").count() >= 1
