@@ -14,7 +14,7 @@ from supplygrid.operators.frame import daily_cells
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, cell_sums
 from supplygrid.operators.margins import town_margins as town_margin_rows
 from supplygrid.operators.trend import kpi_trend
-from supplygrid.plans.context import resolve_as_of, resolve_range
+from supplygrid.plans.context import materialize, resolve_as_of, resolve_range
 from supplygrid.plans.frames import kpi_facts, kpi_frames
 from supplygrid.operators.periods import single_period
 from supplygrid.sources.facts import load_fulfilment, load_targets
@@ -132,9 +132,10 @@ def shortage_episodes(spark: SparkSession, tables_dir: str, threshold: float = 0
 # ---------------------------------------------------------------- wide views
 
 def _period_frame(spark: SparkSession, tables_dir: str, kpi: Kpi, start=None, end=None) -> DataFrame:
+    """One period's frame, checkpointed: wide views read it several times (order, margins, pivot)."""
     tables = Tables(spark, tables_dir)
     a, b = resolve_range(tables, start, end)
-    return kpi_frames(tables, kpi, single_period(a, b), month_start(a), b)
+    return materialize(kpi_frames(tables, kpi, single_period(a, b), month_start(a), b))
 
 
 def pivot_matrix(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
