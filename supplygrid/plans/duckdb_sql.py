@@ -341,12 +341,15 @@ SELECT day, CAST(CASE WHEN day(day) <= 10 THEN 1 WHEN day(day) <= 20 THEN 2 ELSE
        count(*) AS n_lines
 FROM fill_facts_all GROUP BY day"""
 
-TARGET_ROLLUPS = _with(_targets()) + """
-SELECT 'basepack' AS level, basepack, NULL AS town, CAST(sum(tgt_cs) AS DECIMAL(28,2)) AS tgt_cs,
-       CAST(sum(tgt_cr) AS DECIMAL(38,10)) AS tgt_cr FROM tg GROUP BY basepack
-UNION ALL SELECT 'town', NULL, town, sum(tgt_cs), sum(tgt_cr) FROM tg GROUP BY town
-UNION ALL SELECT 'cell', basepack, town, sum(tgt_cs), sum(tgt_cr) FROM tg GROUP BY basepack, town
-UNION ALL SELECT 'total', NULL, NULL, sum(tgt_cs), sum(tgt_cr) FROM tg"""
+TARGET_ROLLUPS = _with(_targets()) + """,
+r AS (
+  SELECT 'basepack' AS level, basepack, NULL AS town, sum(tgt_cs) AS tgt_cs, sum(tgt_cr) AS tgt_cr
+  FROM tg GROUP BY basepack
+  UNION ALL SELECT 'town', NULL, town, sum(tgt_cs), sum(tgt_cr) FROM tg GROUP BY town
+  UNION ALL SELECT 'cell', basepack, town, sum(tgt_cs), sum(tgt_cr) FROM tg GROUP BY basepack, town
+  UNION ALL SELECT 'total', NULL, NULL, sum(tgt_cs), sum(tgt_cr) FROM tg
+)
+SELECT level, basepack, town, CAST(tgt_cs AS DECIMAL(28,2)) AS tgt_cs, CAST(tgt_cr AS DECIMAL(38,10)) AS tgt_cr FROM r"""
 
 CATEGORY_MAP = _with(_targets()) + """
 SELECT p.basepack, p.category, CAST(n.n AS INTEGER) AS n_categories
