@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one reporting folder, read lazily."""
+    """The input tables of one reporting folder, read lazily.
+
+    Each table is listed and its schema read once per instance, so a job that
+    uses a table several times does not list its files again.
+    """
 
     spark: SparkSession
     tables_dir: str
@@ -55,21 +60,21 @@ class Tables:
     def read(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         return conform(self.spark.read.parquet(table_path(self.tables_dir, name)), columns, name)
 
-    @property
+    @cached_property
     def mail(self) -> DataFrame:
         df = self.read("mail_attachments", MAIL_COLUMNS)
         if self.sent_before is not None:
             df = df.where(F.col("sent_at") < F.lit(self.sent_before))
         return df
 
-    @property
+    @cached_property
     def rpl_lines(self) -> DataFrame:
         return self.read("rpl_sheet_rows", RPL_COLUMNS)
 
-    @property
+    @cached_property
     def fill_lines(self) -> DataFrame:
         return self.read("fill_sheet_rows", FILL_COLUMNS)
 
-    @property
+    @cached_property
     def targets_raw(self) -> DataFrame:
         return self.read("town_sku_targets", TARGET_COLUMNS)
