@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplygrid.functions import as_date, month_start
+from supplygrid.functions import as_date, month_start, share
 from supplygrid.operators import flags, margins
 from supplygrid.operators.frame import contribution_frames, public
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, fill_measures
 from supplygrid.operators.periods import Periods, month_periods, single_period
+from supplygrid.operators.targets import cell_targets, total_target_value, town_totals
 from supplygrid.plans.context import resolve_as_of, resolve_range
 from supplygrid.sources.facts import load_fulfilment, load_replenishment, load_targets
 from supplygrid.sources.tables import Tables
@@ -272,9 +273,6 @@ def town_kpi_scorecard(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     fill = fill_facts(tables, first, as_of).where(F.col("town").isNotNull())
     rpl = rpl_facts(tables, first, as_of).where(F.col("town").isNotNull())
     targets = load_targets(tables, first)
-    from supplygrid.operators.targets import cell_targets, total_target_value, town_totals
-    from supplygrid.functions import share
-
     f = fill.groupBy("town").agg(F.sum("ord_qty").alias("ord_qty"), F.sum("inv_qty").alias("inv_qty"))
     sold = fill.where(F.col("basepack").isNotNull()).select("basepack", "town").distinct()
     t_sold = (cell_targets(targets).join(sold, ["basepack", "town"], "left_semi")

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from supplygrid.functions import normalize_key, strip_spaces, ten_day_period
+from supplygrid.functions import as_date, month_end, normalize_key, strip_spaces, ten_day_period
 from supplygrid.operators import targets as tgt
 from supplygrid.operators.kpi import SCCF, cell_sums
 from supplygrid.plans.context import resolve_month, work_path
@@ -22,7 +21,6 @@ from supplygrid.sources.tables import Tables
 
 
 def _dates(start, end):
-    from supplygrid.functions import as_date
     return (as_date(start) if start is not None else None, as_date(end) if end is not None else None)
 
 
@@ -173,7 +171,6 @@ def key_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
     """Towns and products present in some but not all of: targets, fill facts, replenishment facts."""
-    from supplygrid.functions import month_end
     tables = Tables(spark, tables_dir)
     m = resolve_month(tables, month)
     last = month_end(m)
@@ -229,5 +226,3 @@ def resent_sheet_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("l.last_inv").cast("decimal(28,2)").alias("last_inv"))
     return out.where(~F.col("first_inv").eqNullSafe(F.col("last_inv")))
 
-
-DATE_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
