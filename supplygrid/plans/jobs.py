@@ -65,12 +65,12 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
     if kpi.flagged:
         frames = flags.flag_below(frames, kpi, bench)
     frames = materialize(_with_month(frames, month))
-    is_daily = periods.is_daily(F.col("period"))
 
     def store_split(df: DataFrame, kind: str) -> None:
-        if periods.fixed:
-            rs.replace(df.where(~is_daily), kpi.name, kind)
-        rs.append_new(df.where(is_daily), kpi.name, kind)
+        # One dynamic-overwrite write: the daily partitions in ``df`` are only
+        # days not stored yet (stored days were left out of the computation),
+        # so they are created once, while MTD and ten-day partitions are replaced.
+        rs.replace(df, kpi.name, kind)
 
     cols = frame_columns(kpi) + (["below"] if kpi.flagged else [])
     store_split(typed(frames.select(*cols, "month")), "frames")
