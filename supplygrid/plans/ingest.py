@@ -55,13 +55,23 @@ def write_by_day(df: DataFrame, path: str) -> DataFrame:
 
 def load_replenishment(spark: SparkSession, tables_dir: str, start=None, end=None,
                        out: str | None = None) -> DataFrame:
-    """Replenishment facts of sheets sent in [start, end], stored by day; undated lines quarantined."""
+    """Replenishment facts of sheets sent in [start, end], stored by day; undated lines quarantined.
+
+    One pass over the sheet lines: every counted line is written once to
+    ``<out>/lines`` partitioned by ``day``; lines whose date does not parse
+    land in the null-``day`` partition with their raw text, which is then
+    copied to the ``<out>/quarantine`` table.  The facts are the other
+    partitions, read back with a partition filter.
+    """
     a, b = _dates(start, end)
     tables = Tables(spark, tables_dir)
     out = out or work_path(spark, "replenishment")
-    src.quarantine_replenishment(tables, a, b).where(F.col("reason") == "date").write.mode(
-        "overwrite").parquet(f"{out}/quarantine")
-    return write_by_day(src.load_replenishment(tables, a, b), f"{out}/facts")
+    lines = src.replenishment_lines(tables, a, b).select(
+        *src.RPL_FACT_COLUMNS, F.when(F.col("day").isNull(), F.col("raw_date")).alias("raw_date"))
+    stored = write_by_day(lines, f"{out}/lines")
+    (stored.where(F.col("day").isNull()).select("attachment_id", "raw_date")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return stored.where(F.col("day").isNotNull()).select(*src.RPL_FACT_COLUMNS)
 
 
 def load_fulfilment(spark: SparkSession, tables_dir: str, start=None, end=None,
