@@ -82,13 +82,13 @@ def _describe_texts(runs: int, words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for i, text in zip(batch["id"], batch["text"]):
+            for i, version, text in zip(batch["id"], batch["version"], batch["text"]):
                 tokens = shingles(text, words)
                 if len(tokens):
                     digest = blake2b(tokens.tobytes(), digest_size=16).digest()
                     sketch, paths = describe(tokens, runs)
-                    out.append((i, digest, sketch, paths.ravel()))
-            yield pd.DataFrame(out, columns=["id", "digest", "sketch", "paths"])
+                    out.append((i, version, digest, sketch, paths.ravel()))
+            yield pd.DataFrame(out, columns=["id", "version", "digest", "sketch", "paths"])
 
     return run
 
@@ -145,17 +145,21 @@ def candidate_links(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
 
     ``sets`` has id, sketch and paths.  Buckets over BUCKET_ROWS are split by the next token of
     the path; what the last level leaves is compared block by block, so no pair is given up.
+    Sketches join only the rows that share a bucket.
     """
-    found, open_ = [], sets.select("id", F.posexplode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run", "_"))
+    steps = sets.select("id", F.posexplode("paths").alias("at", "path")).select(
+        "id", F.floor(F.col("at") / LEVELS).alias("run"), (F.col("at") % LEVELS).alias("level"), "path")
+    found, open_ = [], None
     for level in range(LEVELS):
-        at = F.col("run") * LEVELS + level
-        placed = open_.join(sets, "id").select("id", "run", F.get("paths", at).alias("path"), "sketch")
-        full = materialize(placed.groupBy("run", "path").agg(F.count("*").alias("n")).where(F.col("n") > BUCKET_ROWS))
+        placed = steps.where(F.col("level") == level).drop("level")
+        placed = placed if open_ is None else placed.join(open_, ["id", "run"])
+        full = materialize(placed.groupBy("run", "path").agg(F.count("*").alias("n"))
+                           .where(F.col("n") > BUCKET_ROWS).select("run", "path"))
         last = level == LEVELS - 1 or not full.head(1)
-        small = placed if last else placed.join(F.broadcast(full.select("run", "path")) if full.count() <= 100_000
-                                                else full.select("run", "path"), ["run", "path"], "left_anti")
+        small = placed if last else placed.join(full, ["run", "path"], "left_anti")
         dealt = blocks(small, ["run", "path"], "id", BUCKET_ROWS, 20 * BUCKET_ROWS)
-        found.append(materialize(compare(dealt, _similar_sketches(threshold)).select("id", "root").distinct()))
+        found.append(materialize(compare(dealt.join(sets.select("id", "sketch"), "id"), _similar_sketches(threshold))
+                                 .select("id", "root").distinct()))
         if last:
             break
         open_ = materialize(placed.join(full, ["run", "path"]).select("id", "run"))
@@ -171,20 +175,21 @@ def near_duplicates(docs: DataFrame, jaccard: float = JACCARD, words: int = WORD
 
     ``class_id`` is the smallest doc_id with the same set of word runs, ``n_links`` the number of other
     documents that are similar enough, and ``component_id`` the smallest doc_id that links reach.
-    Documents without words link with nothing.  Rows that repeat a doc_id count once, by their
-    smallest text.
+    Documents without words link with nothing.  Rows that repeat a doc_id count once, with the
+    text of the smallest hash.
     """
-    once = docs.groupBy(F.col(doc_id).alias("id")).agg(F.min(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     runs = runs_needed(jaccard)
-    described = materialize(once.mapInPandas(_describe_texts(runs, words),
-                                             "id long, digest binary, sketch binary, paths array<long>"))
+    described = materialize(
+        rows.mapInPandas(_describe_texts(runs, words), "id long, version long, digest binary, sketch binary, paths array<long>")
+        .groupBy("id").agg(F.min(F.struct("version", "digest", "sketch", "paths")).alias("d")).select("id", "d.*"))
     classes = described.groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
-    members = materialize(described.select("id", "digest").join(classes, "digest").drop("digest"))
+    members = materialize(described.select("id", "version", "digest").join(classes, "digest").drop("digest"))
     sets = described.join(members.where("id = class_id").select("id"), "id").select("id", "sketch", "paths")
     groups = materialize(components(candidate_links(sets, runs, jaccard - SKETCH_SLACK)))
     few = groups.count() <= 1_000_000  # ids and numbers: tens of MB at most once broadcast
-    grouped = groups.join(members, "id").select("id", "component", "copies")
-    texts = once.join(F.broadcast(grouped) if few else grouped, "id")
+    grouped = groups.join(members, "id").select("id", "version", "component", "copies")
+    texts = rows.join(F.broadcast(grouped) if few else grouped, ["id", "version"]).dropDuplicates(["id"])
     dealt = blocks(texts, ["component"], "id", BLOCK_ROWS, 2 * BLOCK_ROWS)
     found = materialize(compare(dealt, _similar_texts(jaccard, words)))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("id", "class_id")
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, jaccard: float = JACCARD, words: int = WORD
         F.col("id").alias(doc_id), "class_id",
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "class_id").alias("component_id"))
-    alone = once.select(F.col("id").alias(doc_id)).join(linked.select(doc_id), doc_id, "left_anti")
+    alone = docs.select(doc_id).distinct().join(linked.select(doc_id), doc_id, "left_anti")
     return linked.union(alone.select(doc_id, doc_id, F.lit(0).cast("long"), doc_id))
 
 
