@@ -35,7 +35,7 @@ WINDOW, STREAMS = 16, 512  # steps learned at once, documents read side by side
 RATE = 0.08
 VOCABULARY = 200_000  # most words that tasks keep in memory
 ROUNDS = ((0, 1), (1, 3), (3, 8))  # eighths of the training documents
-GROUP_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 22  # of the documents that are read side by side
 _COUNTED = 400_000  # distinct words that a task counts before it hands them on
 
 
@@ -124,8 +124,8 @@ class Network:
             place.append((i, start, stream))
             heapq.heappush(free, (start + len(docs[i]), stream))
         steps = max(free)[0]
-        x, y = np.zeros((2, steps, width), dtype=np.int64)
-        owner, first = np.full((steps, width), len(docs)), np.zeros((steps, width), dtype=bool)
+        x, y = np.zeros((2, steps, width), dtype=np.int16)
+        owner, first = np.full((steps, width), len(docs), dtype=np.int32), np.zeros((steps, width), dtype=bool)
         for i, start, stream in place:
             end = start + len(docs[i])
             x[start + 1:end, stream], y[start:end, stream] = docs[i][:-1], docs[i]
@@ -192,7 +192,7 @@ class _Classes:
         unlisted = [tokens[i] for i in rare.tolist()]
         if unlisted:
             classes[rare] = [ending_class(w) if w else 0 for w in unlisted]
-        return classes, at, unlisted
+        return classes.astype(np.int16), at.astype(np.int32), unlisted
 
 
 def _groups(batches: Iterator[pa.RecordBatch], classes: _Classes) -> Iterator[tuple[list, list]]:
