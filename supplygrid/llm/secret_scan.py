@@ -98,12 +98,12 @@ def learn_models(samples: DataFrame, text: str = "text") -> np.ndarray:
     columns = [F.col(text)] + ([F.col("is_secret")] if given else [])
     rows = (samples.select(*columns).mapInArrow(count, "secret long, cell long, n long")
             .groupBy("secret", "cell").agg(F.sum("n").alias("n")).collect())
-    steps = np.full((2, STATES, STATES), 0.5)
+    steps = np.full((2, STATES, STATES), 0.05)
     for r in rows:
         steps[r["secret"], r["cell"] // STATES, r["cell"] % STATES] += r["n"]
-    # Random strings draw each character by itself, so few samples suffice: smooth towards that.
-    for table in steps:
-        table += 20 * table.sum(axis=0) / table.sum()
+    # Random strings draw each character by itself, so their few samples are smoothed towards that.
+    for table, strength in zip(steps, (2, 40)):
+        table += strength * table.sum(axis=0) / table.sum()
     chance = np.log(steps / steps.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
 
