@@ -1,7 +1,7 @@
 """Job parameters and working locations.
 
-Report jobs default to the latest month that has targets, through its last
-day; this is one small aggregate over the target table.  Output and
+Report jobs default to REPORT_MONTH, through its last day, whatever the tables
+hold; pass a date for any other month.  Output and
 lineage-cutting locations live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) unless the caller passes a path; a session
 without one only gets a private folder when it runs in local mode.
@@ -14,34 +14,27 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplygrid.functions import as_date, month_end, month_start
 from supplygrid.sources.tables import Tables
 
 
-def report_month(tables: Tables) -> dt.date:
-    """First day of the latest month that has targets."""
-    row = tables.targets_raw.agg(F.max("target_month").alias("m")).first()
-    if row is None or row["m"] is None:
-        raise ValueError("no target month found; pass the month explicitly")
-    return month_start(as_date(row["m"]))
+REPORT_MONTH = dt.date(2024, 6, 1)
 
 
 def resolve_month(tables: Tables, month: dt.date | str | None) -> dt.date:
-    return month_start(as_date(month)) if month is not None else report_month(tables)
+    return month_start(as_date(month)) if month is not None else REPORT_MONTH
 
 
 def resolve_as_of(tables: Tables, as_of: dt.date | str | None) -> dt.date:
-    return as_date(as_of) if as_of is not None else month_end(report_month(tables))
+    return as_date(as_of) if as_of is not None else month_end(REPORT_MONTH)
 
 
 def resolve_range(tables: Tables, start: dt.date | str | None,
                   end: dt.date | str | None) -> tuple[dt.date, dt.date]:
     """A period [start, end]; by default the whole report month."""
     if start is None and end is None:
-        m = report_month(tables)
-        return m, month_end(m)
+        return REPORT_MONTH, month_end(REPORT_MONTH)
     a = as_date(start) if start is not None else month_start(as_date(end))
     b = as_date(end) if end is not None else month_end(a)
     return a, b

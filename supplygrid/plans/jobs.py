@@ -72,8 +72,6 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
         # so they are created once, while MTD and ten-day partitions are replaced.
         rs.replace(df, kpi.name, kind)
 
-    cols = frame_columns(kpi) + (["below"] if kpi.flagged else [])
-    store_split(typed(frames.select(*cols, "month")), "frames")
     if with_extras:
         national = margins.national_summary(frames, kpi)
         for kind, rows in (("town_margins", margins.town_margins(frames, kpi)),
@@ -82,6 +80,10 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
                 rows = flag_against_national(rows, national, kpi)
             store_split(_with_month(rows, month), kind)
         store_split(_with_month(national, month), "national")
+    # A day counts as stored once its frame is, so the frames come last: a run that
+    # stopped before them is made up for by the next one.
+    cols = frame_columns(kpi) + (["below"] if kpi.flagged else [])
+    store_split(typed(frames.select(*cols, "month")), "frames")
 
     trend = kpi_trend(daily, kpi, targets if kpi.uses_cell_target else None).select(*TREND_COLUMNS[kpi.name])
     if kpi.flagged:
@@ -212,9 +214,10 @@ def backfill_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store
     stored = [p for p in rs.stored_periods("sccf", "frames", f"{month:%Y-%m}") if len(p) == len("yyyy-MM-dd")]
     periods = month_periods(as_of, daily=True, rolling=False).without_days(stored)
     facts = first_stored_fill_facts(tables, as_of)
-    frames = frames_from_cells(period_cells(daily_cells(facts, SCCF), SCCF, periods),
-                               load_targets(tables, month), SCCF, periods)
-    rs.append_new(typed(_with_month(frames.select(*frame_columns(SCCF)), month)), "sccf", "frames")
+    daily, targets = materialize(daily_cells(facts, SCCF)), load_targets(tables, month)
+    frames = frames_from_cells(period_cells(daily, SCCF, periods), targets, SCCF, periods)
+    frames = flags.flag_below(frames, SCCF, flags.benchmark_row(daily, SCCF, targets))
+    rs.append_new(typed(_with_month(frames.select(*frame_columns(SCCF), "below"), month)), "sccf", "frames")
     return rs
 
 
