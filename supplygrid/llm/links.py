@@ -12,26 +12,28 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplygrid.plans.context import materialize
 
 
-def blocks(rows: DataFrame, keys: list[str], member: str, block_rows: int, task_rows: int) -> DataFrame:
+def blocks(rows: DataFrame, keys: list[str], member: str, block_size: int, task_size: int,
+           size: Column | None = None) -> DataFrame:
     """Rows of groups of two or more with block numbers ``mine``, ``low`` and ``high`` and a ``part``.
 
-    A group of n members has ceil(n / block_rows) blocks, and each row goes to one group (low, high)
-    for each of them.  A part gathers groups of about ``task_rows`` rows together.
+    A group has a block for each ``block_size`` of its rows' sizes (1 each, unless given), and each row
+    goes to one group (low, high) for each of them.  A part gathers groups of about ``task_size`` together.
     """
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
-                        .withColumn("_blocks", F.ceil(F.col("_n") / block_rows)))
+    size = F.lit(1) if size is None else size
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(size).alias("_n")).where("_rows > 1")
+                        .drop("_rows").withColumn("_blocks", F.ceil(F.col("_n") / block_size)))
     total = sizes.agg(F.sum(F.col("_n") * F.col("_blocks"))).first()[0] or 0
     mine = F.pmod(F.xxhash64(member), F.col("_blocks"))
     return (rows.join(sizes, keys).withColumn("mine", mine)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("low", F.least("mine", "_other")).withColumn("high", F.greatest("mine", "_other"))
-            .withColumn("part", F.pmod(F.xxhash64(*keys, "low", "high"), F.lit(total // task_rows + 1)))
+            .withColumn("part", F.pmod(F.xxhash64(*keys, "low", "high"), F.lit(total // task_size + 1)))
             .drop("_n", "_blocks", "_other"))
 
 

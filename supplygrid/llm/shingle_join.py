@@ -34,7 +34,9 @@ LEVELS = 4
 SKETCH = 128  # one byte each; the estimate's deviation at 0.8 is 0.035
 SKETCH_SLACK = 0.17
 BUCKET_ROWS = 500  # compared by brute force; a larger bucket is split further
-BLOCK_ROWS = 200  # texts of one block when groups are verified
+BLOCK_ROWS = 8000  # sketches of one block, where the last level leaves more
+BLOCK_BYTES = 4 << 20  # texts of one block when groups are verified
+ROW_BYTES = 4096  # counted for a shorter text, so that a block has 1,024 rows at most on average
 _ODD = np.random.default_rng(7).integers(1, 2 ** 63, 400, dtype=np.uint64) | np.uint64(1)
 
 
@@ -93,16 +95,32 @@ def _describe_texts(runs: int, words: int):
     return run
 
 
+def smallest_reached(sketches: np.ndarray, least: float) -> np.ndarray:
+    """For each row, the first row that it reaches by steps between rows with ``least`` equal bytes.
+
+    Rows that were reached are not compared again, so a group of near copies takes few comparisons.
+    """
+    root, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        waiting = [first]
+        while waiting and len(left):
+            near = np.count_nonzero(sketches[left] == sketches[waiting.pop()], axis=1) >= least
+            if near.any():
+                root[left[near]] = first
+                waiting += left[near].tolist()
+                left = left[~near]
+    return root
+
+
 def _similar_sketches(threshold: float):
     def run(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for group, lower in each_group(part, ["run", "path"]):
+        for group, _ in each_group(part, ["run", "path"]):
             sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(len(group), SKETCH)
-            equal = np.zeros((len(group), len(group)), dtype=np.uint8)
-            for column in sketches.T:
-                equal += column[:, None] == column[None, :]
-            linked = meeting(len(group), lower) & (equal >= threshold * SKETCH)
+            ids, root = group["id"].to_numpy(), smallest_reached(sketches, threshold * SKETCH)
+            linked = root != np.arange(len(ids))
             if linked.any():
-                yield report(group["id"].to_numpy(), linked)
+                yield pd.DataFrame({"id": ids[linked], "n_links": 1, "root": ids[root[linked]]})
 
     return run
 
@@ -157,7 +175,7 @@ def candidate_links(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
                            .where(F.col("n") > BUCKET_ROWS).select("run", "path"))
         last = level == LEVELS - 1 or not full.head(1)
         small = placed if last else placed.join(full, ["run", "path"], "left_anti")
-        dealt = blocks(small, ["run", "path"], "id", BUCKET_ROWS, 20 * BUCKET_ROWS)
+        dealt = blocks(small, ["run", "path"], "id", BLOCK_ROWS, 20 * BUCKET_ROWS)
         found.append(materialize(compare(dealt.join(sets.select("id", "sketch"), "id"), _similar_sketches(threshold))
                                  .select("id", "root").distinct()))
         if last:
@@ -190,7 +208,7 @@ def near_duplicates(docs: DataFrame, jaccard: float = JACCARD, words: int = WORD
     few = groups.count() <= 1_000_000  # ids and numbers: tens of MB at most once broadcast
     grouped = groups.join(members, "id").select("id", "version", "component", "copies")
     texts = rows.join(F.broadcast(grouped) if few else grouped, ["id", "version"]).dropDuplicates(["id"])
-    dealt = blocks(texts, ["component"], "id", BLOCK_ROWS, 2 * BLOCK_ROWS)
+    dealt = blocks(texts, ["component"], "id", BLOCK_BYTES, BLOCK_BYTES, F.greatest(F.octet_length("text"), F.lit(ROW_BYTES)))
     found = materialize(compare(dealt, _similar_texts(jaccard, words)))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("id", "class_id")
     joined = components(found).withColumnRenamed("id", "class_id")
