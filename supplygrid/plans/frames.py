@@ -20,7 +20,8 @@ from supplygrid.operators.frame import contribution_frames, public
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, fill_measures
 from supplygrid.operators.periods import Periods, month_periods, single_period
 from supplygrid.operators.targets import cell_targets, total_target_value, town_totals
-from supplygrid.plans.context import resolve_as_of, resolve_range
+from supplygrid.plans.context import resolve_as_of, resolve_range, work_path
+from supplygrid.sinks.store import ReportStore
 from supplygrid.sources.facts import load_fulfilment, load_replenishment, load_targets
 from supplygrid.sources.tables import Tables
 
@@ -219,12 +220,17 @@ def reconcile(facts: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("t.tgt_cs").cast("decimal(28,2)").alias("tgt_cs"))
 
 
-def reconcile_targets(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Month-to-date invoiced cases and the monthly case target for every cell on either side."""
+def reconcile_targets(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Month-to-date invoiced cases and the monthly case target for every cell on either side.
+
+    The rows replace the month's reconciliation in ``store``.
+    """
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
     first = month_start(as_of)
-    return reconcile(fill_facts(tables, first, as_of), load_targets(tables, first))
+    return ReportStore(spark, store or work_path(spark, "reports")).replace_one(
+        reconcile(fill_facts(tables, first, as_of), load_targets(tables, first)),
+        "ach", "reconciliation", "month", f"{first:%Y-%m}")
 
 
 def sccf_by_category_period(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

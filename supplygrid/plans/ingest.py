@@ -49,7 +49,7 @@ def skipped_fill_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
     """Write a fact table partitioned by day and read it back with its own schema."""
     schema = df.schema
-    df.write.mode("overwrite").partitionBy("day").parquet(path)
+    df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
 

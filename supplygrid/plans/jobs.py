@@ -30,7 +30,7 @@ from supplygrid.plans.context import materialize, resolve_as_of, work_path
 from supplygrid.plans.frames import kpi_facts, reconcile, typed
 from supplygrid.plans.trends import TREND_COLUMNS
 from supplygrid.sinks.store import ReportStore
-from supplygrid.sources.facts import load_targets
+from supplygrid.sources.facts import load_targets, quarantine_replenishment
 from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.mail import fill_candidates
 from supplygrid.sources.tables import Tables
@@ -94,11 +94,13 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
     if with_extras and kpi is SCCF:
         streaks = alerts.trailing_streak(rs.read(kpi.name, "trend").where(F.col("month") == mtext), "sccf")
         found = alerts.streak_alerts(streaks, targets)
-        outbox = alerts.alert_messages(found).withColumn("as_of", F.lit(f"{as_of:%Y-%m-%d}"))
-        rs.replace(outbox, "sccf", "outbox", partitions=["as_of"])
+        rs.replace_one(alerts.alert_messages(found), "sccf", "outbox", "as_of", f"{as_of:%Y-%m-%d}")
     if with_extras and kpi is ACH:
         recon = reconcile(kpi_facts(tables, kpi, month, as_of), targets)
-        rs.replace(recon.withColumn("month", F.lit(mtext)), "ach", "reconciliation", partitions=["month"])
+        rs.replace_one(recon, "ach", "reconciliation", "month", mtext)
+    if with_extras and kpi is QMIX:
+        undated = quarantine_replenishment(tables, month, as_of).where("reason = 'date'")
+        rs.replace_one(undated, "qmix", "quarantine", "month", mtext)
     return rs
 
 

@@ -14,9 +14,10 @@ from supplygrid.operators.frame import daily_cells
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, cell_sums
 from supplygrid.operators.margins import town_margins as town_margin_rows
 from supplygrid.operators.trend import kpi_trend
-from supplygrid.plans.context import materialize, resolve_as_of, resolve_range
+from supplygrid.plans.context import materialize, resolve_as_of, resolve_range, work_path
 from supplygrid.plans.frames import kpi_facts, kpi_frames
 from supplygrid.operators.periods import single_period
+from supplygrid.sinks.store import ReportStore
 from supplygrid.sources.facts import load_fulfilment, load_targets
 from supplygrid.sources.tables import Tables
 
@@ -90,10 +91,15 @@ def streak_alerts(spark: SparkSession, tables_dir: str, as_of=None, threshold: f
 
 
 def alert_messages(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.90,
-                   days: int = 5, k: int = 5, town: str | None = None) -> DataFrame:
-    """One alert text per town with streak products, listed in rank order."""
+                   days: int = 5, k: int = 5, town: str | None = None, store: str | None = None) -> DataFrame:
+    """One alert text per town with streak products, listed in rank order.
+
+    The messages replace those of the same ``as_of`` in the outbox of ``store``.
+    """
     found = streak_alerts(spark, tables_dir, as_of, threshold, days, k, town)
-    return alerts.alert_messages(found, threshold, days)
+    sent = resolve_as_of(Tables(spark, tables_dir), as_of)
+    return ReportStore(spark, store or work_path(spark, "reports")).replace_one(
+        alerts.alert_messages(found, threshold, days), "sccf", "outbox", "as_of", f"{sent:%Y-%m-%d}")
 
 
 def enrich_alerts(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.90,

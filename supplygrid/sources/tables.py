@@ -15,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplygrid.sources.curated import read_lines
+
 MAIL_COLUMNS = ("attachment_id", "message_id", "sent_at", "subject", "file_name", "size_bytes")
 RPL_COLUMNS = ("attachment_id", "report_date", "town", "basepack",
                "proposed_qty", "norm_qty", "stock_on_hand")
@@ -52,10 +54,10 @@ class Tables:
     facts_dir: str | None = None  # curated day-partitioned fact tables kept by the incremental jobs
 
     def curated(self, feed: str) -> DataFrame | None:
-        """The curated fact table of a feed ('fill' or 'replenishment'), when ``facts_dir`` is set."""
+        """The dated lines of a feed ('fill' or 'replenishment') in ``facts_dir``, when that is set."""
         if self.facts_dir is None:
             return None
-        return self.spark.read.parquet(f"{self.facts_dir.rstrip('/')}/{feed}/facts")
+        return read_lines(self.spark, self.facts_dir, feed).where("day is not null")
 
     def read(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         return conform(self.spark.read.parquet(table_path(self.tables_dir, name)), columns, name)

@@ -1,189 +1,127 @@
 """Incremental fact tables fed by arriving mail.
 
-Sheets arrive in batches of mail (by sent time).  Each batch is merged into
-a fact table partitioned by ``day``:
-
-* fill facts are keyed by file name: a later copy of a file name replaces
-  every line of the earlier copy; an older copy arriving late is ignored;
-* replenishment facts are keyed by stored name (sent day + file name); each
-  sheet's lines are appended once, late lines under their own date, lines
-  with an unparsable date to the quarantine table only.
-
-State lives next to the facts: a registry of the current copy per key and a
-log of processed attachments.  A merge rewrites only the ``day`` partitions
-it touches (dynamic partition overwrite), and every step is idempotent, so
-a batch replayed after a crash gives the same table; attachments already in
-the log are skipped, so a restart neither loses nor repeats a batch.
+Each load takes the sheets that were mailed since the last one, reads their lines once and appends
+them by ``day``; then it logs the sheets.  Nothing stored is rewritten.  Readers keep the latest
+logged copy of each sheet (see ``sources.curated``):
+
+* fill sheets are known by file name: a later copy replaces every line of the earlier one, also
+  when it has none itself, and an older copy arriving late is ignored;
+* replenishment sheets are known by stored name (sent day + file name); late lines count under
+  their own date, and lines with an unparsable date are in the quarantine only.
+
+A load that stops before its log entry leaves nothing that readers see, and the next one takes the
+same sheets again.  Loads of one table must not overlap in time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.functions import normalize_key, parse_report_date
 from supplygrid.plans.context import materialize, work_path
+from supplygrid.sources import curated
 from supplygrid.sources import mail as mail_rules
-from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.facts import FILL_FACT_COLUMNS, RPL_FACT_COLUMNS
+from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.tables import Tables
 
 
+@dataclass(frozen=True)
 class IncrementalFacts:
-    """A day-partitioned fact table maintained batch by batch from arriving attachments."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str,
-                 candidates: Callable[[DataFrame], DataFrame],
-                 lines_of: Callable[[Tables, DataFrame], DataFrame],
-                 columns: list[str], quarantine_of: Callable[[Tables, DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.candidates = candidates
-        self.lines_of = lines_of
-        self.columns = columns
-        self.quarantine_of = quarantine_of
-
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return None
-
-    def facts(self) -> DataFrame | None:
-        df = self._read("facts")
-        return None if df is None else df.select(*self.columns)
-
-    def merge(self, tables: Tables, sent_from: dt.datetime | None, sent_to: dt.datetime, batch_id: int) -> None:
-        """Merge the attachments sent in [sent_from, sent_to) that are not processed yet."""
-        sent = F.col("sent_at") < F.lit(sent_to)
+    """One feed's fact table in a curated folder."""
+
+    spark: SparkSession
+    folder: str
+    feed: str
+    sheets: Callable[[DataFrame], DataFrame]  # mail to (sheet, attachment_id, sent_at, sheet_day)
+    lines_of: Callable[[Tables, DataFrame], DataFrame]
+    columns: list[str]
+
+    def facts(self) -> DataFrame:
+        return curated.read_lines(self.spark, self.folder, self.feed).where("day is not null").select(*self.columns)
+
+    def merge(self, tables: Tables, sent_from: dt.datetime | None = None, sent_to: dt.datetime | None = None) -> None:
+        """Load the sheets sent in [sent_from, sent_to), by default all, that are not logged yet."""
+        sent = F.col("sent_at").isNotNull()
         if sent_from is not None:
-            sent = sent & (F.col("sent_at") >= F.lit(sent_from))
-        batch = self.candidates(tables.mail.where(sent))
-        processed = self._read("processed")
-        if processed is not None:
-            batch = batch.join(processed.select("attachment_id"), "attachment_id", "left_anti")
-        batch = materialize(batch.select(self.key, "attachment_id", "sent_at"))
-
-        old_reg = self._read("registry")
-        merged = batch if old_reg is None else old_reg.unionByName(batch)
-        best = F.max(F.struct("sent_at", "attachment_id"))
-        new_reg = materialize(merged.groupBy(self.key).agg(best.alias("_b")).select(
-            self.key, F.col("_b.sent_at").alias("sent_at"), F.col("_b.attachment_id").alias("attachment_id")))
-        winners = new_reg if old_reg is None else new_reg.join(
-            old_reg.select("attachment_id"), "attachment_id", "left_anti")
-        keep = new_reg.join(winners.select("attachment_id"), "attachment_id", "left_anti")
-
-        new_lines = self.lines_of(tables, winners.select(
-            "attachment_id", F.to_date("sent_at").alias("sent_day")))
-        old = self.facts()
-        if old is None:
-            rewritten = new_lines
-        else:
-            losers = old_reg.join(new_reg.select("attachment_id"), "attachment_id", "left_anti")
-            touched = (new_lines.select("day").union(
-                old.join(losers.select("attachment_id"), "attachment_id", "left_semi").select("day"))
-                .distinct())
-            kept = (old.join(touched, "day", "left_semi")
-                    .join(keep.select("attachment_id"), "attachment_id", "left_semi"))
-            rewritten = kept.unionByName(new_lines)
-        rewritten = materialize(rewritten.select(*self.columns))
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.path}/facts"))
-        if self.quarantine_of is not None:
-            bad = self.quarantine_of(tables, batch.select("attachment_id")).withColumn("batch_id", F.lit(batch_id))
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{self.path}/quarantine"))
-        new_reg.write.mode("overwrite").parquet(f"{self.path}/registry")
-        (batch.select("attachment_id").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.path}/processed"))
+            sent &= F.col("sent_at") >= F.lit(sent_from)
+        if sent_to is not None:
+            sent &= F.col("sent_at") < F.lit(sent_to)
+        logged = curated.read_log(self.spark, self.folder, self.feed).select("attachment_id")
+        new = materialize(self.sheets(tables.mail.where(sent)).join(logged, "attachment_id", "left_anti"))
+        latest = (new.groupBy("sheet").agg(F.max(F.struct("sent_at", "attachment_id", "sheet_day")).alias("copy"))
+                  .select("copy.attachment_id", "copy.sheet_day"))
+        load, path = F.lit(uuid.uuid4().hex), f"{self.folder.rstrip('/')}/{self.feed}"
+        (self.lines_of(tables, latest).withColumn("load", load).hint("rebalance", "day")
+         .write.mode("append").partitionBy("day").parquet(f"{path}/lines"))
+        self.log(new.select("sheet", "attachment_id", "sent_at", load.alias("load")), path)
+
+    def log(self, sheets: DataFrame, path: str) -> None:
+        """The last step of a load: from here on its lines count."""
+        sheets.write.mode("append").parquet(f"{path}/log")
 
 
 # ---------------------------------------------------------------- the two feeds
 
-def _fill_candidates(mail: DataFrame) -> DataFrame:
-    return mail_rules.fill_candidates(mail).where(F.col("file_day").isNotNull())
+def _fill_sheets(mail: DataFrame) -> DataFrame:
+    return mail_rules.fill_candidates(mail).where(F.col("file_day").isNotNull()).select(
+        F.col("file_name").alias("sheet"), "attachment_id", "sent_at", F.col("file_day").alias("sheet_day"))
 
 
 def _fill_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
-    dated = _fill_candidates(tables.mail).select("attachment_id", "file_day").join(chosen, "attachment_id")
-    return join_attachments(tables.fill_lines, dated).select(
-        "attachment_id", F.col("file_day").alias("day"),
+    return join_attachments(tables.fill_lines, chosen).select(
+        "attachment_id", F.col("sheet_day").alias("day"),
         normalize_key("local_sales_region_4").alias("town"), normalize_key("pack_size").alias("basepack"),
         F.col("cs").alias("ord_qty"), F.col("cs_1").alias("inv_qty"))
 
 
-def _rpl_candidates(mail: DataFrame) -> DataFrame:
-    return mail_rules.replenishment_candidates(mail)
-
+def _replenishment_sheets(mail: DataFrame) -> DataFrame:
+    return mail_rules.replenishment_candidates(mail).select(
+        F.col("stored_name").alias("sheet"), "attachment_id", "sent_at", F.to_date("sent_at").alias("sheet_day"))
 
-def _rpl_raw(tables: Tables, chosen: DataFrame) -> DataFrame:
-    return join_attachments(tables.rpl_lines, chosen).withColumn("day", parse_report_date("report_date"))
 
+def _replenishment_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
+    day = parse_report_date("report_date")
+    return join_attachments(tables.rpl_lines, chosen).select(
+        "attachment_id", day.alias("day"), normalize_key("town").alias("town"),
+        normalize_key("basepack").alias("basepack"), "proposed_qty", "norm_qty", F.col("stock_on_hand").alias("stock"),
+        F.when(day.isNull(), F.col("report_date")).alias("raw_date"), F.col("sheet_day").alias("sent_day"))
 
-def _rpl_lines(tables: Tables, chosen: DataFrame) -> DataFrame:
-    return _rpl_raw(tables, chosen).where(F.col("day").isNotNull()).select(
-        "attachment_id", "day", normalize_key("town").alias("town"), normalize_key("basepack").alias("basepack"),
-        "proposed_qty", "norm_qty", F.col("stock_on_hand").alias("stock"), "sent_day")
 
+def fill_fact_table(spark: SparkSession, folder: str) -> IncrementalFacts:
+    return IncrementalFacts(spark, folder, "fill", _fill_sheets, _fill_lines, FILL_FACT_COLUMNS)
 
-def _rpl_quarantine(tables: Tables, chosen: DataFrame) -> DataFrame:
-    return _rpl_raw(tables, chosen).where(F.col("day").isNull()).select(
-        "attachment_id", F.col("report_date").alias("raw_date"))
 
+def replenishment_fact_table(spark: SparkSession, folder: str) -> IncrementalFacts:
+    return IncrementalFacts(spark, folder, "replenishment", _replenishment_sheets, _replenishment_lines, RPL_FACT_COLUMNS)
 
-def fill_fact_table(spark: SparkSession, path: str) -> IncrementalFacts:
-    return IncrementalFacts(spark, path, "file_name", _fill_candidates, _fill_lines, FILL_FACT_COLUMNS)
 
-
-def replenishment_fact_table(spark: SparkSession, path: str) -> IncrementalFacts:
-    return IncrementalFacts(spark, path, "stored_name", _rpl_candidates, _rpl_lines,
-                            RPL_FACT_COLUMNS + ["sent_day"], _rpl_quarantine)
-
-
-def month_boundaries(tables: Tables) -> list[dt.datetime]:
-    """Batch boundaries at each month start covering all sent times (a bounded, small list)."""
-    row = tables.mail.agg(F.min("sent_at").alias("a"), F.max("sent_at").alias("b")).first()
-    if row is None or row["a"] is None:
-        return []
-    cur = dt.datetime(row["a"].year, row["a"].month, 1)
-    out = []
-    while cur <= row["b"]:
-        nxt = (cur.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        out.append(nxt)
-        cur = nxt
-    return out
-
-
-def run_batches(table: IncrementalFacts, tables: Tables, boundaries: list[dt.datetime]) -> DataFrame:
-    """Merge mail batch by batch up to each boundary, then return the fact table."""
-    prev = None
-    for i, b in enumerate(boundaries):
-        table.merge(tables, prev, b, i)
-        prev = b
-    return table.facts()
+def replenishment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of counted replenishment sheets whose date does not parse, with its text."""
+    return curated.read_lines(spark, folder, "replenishment").where("day is null").select("attachment_id", "raw_date")
 
 
 def upsert_fill_facts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Fill-fact table built from monthly mail batches; equals loading every chosen sheet at once.
+    """Fill facts after loading all mail that arrived since the last run.
 
     ``out`` is the curated facts folder (``Tables(facts_dir=out)`` reads it back).
     """
-    tables = Tables(spark, tables_dir)
-    table = fill_fact_table(spark, f"{out or work_path(spark, 'curated')}/fill")
-    return run_batches(table, tables, month_boundaries(tables))
+    table = fill_fact_table(spark, out or work_path(spark, "curated"))
+    table.merge(Tables(spark, tables_dir))
+    return table.facts()
 
 
 def append_replenishment_facts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Replenishment-fact table built from monthly mail batches, late lines included.
+    """Replenishment facts after loading all mail that arrived since the last run, late lines included.
 
-    ``out`` is the curated facts folder; the table also keeps each sheet's sent day.
+    ``out`` is the curated facts folder, which also keeps undated lines (``replenishment_quarantine``).
     """
-    tables = Tables(spark, tables_dir)
-    table = replenishment_fact_table(spark, f"{out or work_path(spark, 'curated')}/replenishment")
-    return run_batches(table, tables, month_boundaries(tables)).select(*RPL_FACT_COLUMNS)
+    table = replenishment_fact_table(spark, out or work_path(spark, "curated"))
+    table.merge(Tables(spark, tables_dir))
+    return table.facts()

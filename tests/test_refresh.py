@@ -107,27 +107,65 @@ def test_fill_facts_merge_is_batch_independent(spark, data_root, tmp_path):
     tables = Tables(spark, folder)
     expected = normalized(ingest.load_fulfilment(spark, folder, out=str(tmp_path / "direct")).collect())
     weekly = [dt.datetime(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(1, 29)]
-    monthly = incremental.month_boundaries(tables)
-    for name, bounds in [("weekly", weekly), ("monthly", monthly)]:
-        table = incremental.fill_fact_table(spark, str(tmp_path / name))
-        assert normalized(incremental.run_batches(table, tables, bounds).collect()) == expected
+    for name, bounds in [("fortnightly", weekly[1::2] + [None]), ("once", [None])]:
+        table, prev = incremental.fill_fact_table(spark, str(tmp_path / name)), None
+        for b in bounds:
+            table.merge(tables, prev, b)
+            prev = b
+        assert normalized(table.facts().collect()) == expected
 
 
 def test_replayed_batch_counts_once(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     tables = Tables(spark, folder)
     table = incremental.replenishment_fact_table(spark, str(tmp_path / "rpl"))
-    bounds = incremental.month_boundaries(tables)
     prev = None
-    for i, b in enumerate(bounds):
-        table.merge(tables, prev, b, i)
+    for i, b in enumerate([dt.datetime(2024, m, 1) for m in (3, 5, 6)] + [None]):
+        table.merge(tables, prev, b)
         if i == 2:
-            table.merge(tables, prev, b, i)  # the same batch again, as after a crash before its log entry
+            table.merge(tables, prev, b)  # the same batch again
         prev = b
     expected = ingest.load_replenishment(spark, folder, out=str(tmp_path / "direct"))
     assert normalized(table.facts().select(*expected.columns).collect()) == normalized(expected.collect())
 
 
+def test_load_stopped_before_its_log_entry_is_made_up_for(spark, folders, monkeypatch):
+    before, after, curated = folders
+    table = incremental.fill_fact_table(spark, curated)
+    log = incremental.IncrementalFacts.log
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for folder, lines in ((before, 3), (after, 3)):
+        known = table.facts().count()
+        monkeypatch.setattr(incremental.IncrementalFacts, "log", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(Tables(spark, folder))
+        assert table.facts().count() == known
+        monkeypatch.setattr(incremental.IncrementalFacts, "log", log)
+        table.merge(Tables(spark, folder))
+        assert table.facts().count() == lines
+    assert {r["attachment_id"] for r in table.facts().collect()} == {2, 4}
+
+
+def test_resent_sheet_without_lines_clears_its_day(spark, tmp_path):
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    write_folder(spark, before, FIRST_MAIL, FIRST_LINES)
+    write_folder(spark, after, RESENT_MAIL, FIRST_LINES)
+    for folder, days in ((before, {3, 4}), (after, {4})):
+        facts = incremental.upsert_fill_facts(spark, folder, str(tmp_path / "curated"))
+        assert {r["day"].day for r in facts.collect()} == days
+
+
+def test_outbox_of_a_day_is_replaced_by_no_messages(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    message = spark.createDataFrame([("ALPHA", 1, "made up")], "town string, n int, message string")
+    assert store.replace_one(message, "sccf", "outbox", "as_of", "2024-06-30").count() == 1
+    assert store.replace_one(message.where("n > 1"), "sccf", "outbox", "as_of", "2024-06-30").count() == 0
+    assert store.read("sccf", "outbox").count() == 0
+
+
 def test_streaming_refresh_survives_restart(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     mail_dir, lines_dir = str(tmp_path / "mail"), str(tmp_path / "lines")
