@@ -10,9 +10,9 @@ In a model of merged pairs (BPE), two pieces may follow each other only if mergi
 text gives those same two pieces; other steps weigh infinity.  Exactly one path is then left
 for a text and for each of its beginnings, and it is the one that the merges produce.
 
-No piece reaches across the start of a word or a character that is no part of a longer piece,
-so the path of a text is the path of its words, one after the other, and a worker
-remembers those of frequent words.
+No piece reaches across the start of a word or between two characters that no piece holds side by
+side, so the path of a text is the path of such parts, one after the other, and a worker
+remembers those it has met.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from supplygrid.llm import tables
 
 SPACE = "▁"
-MAX_WORDS = 400_000  # remembered by a worker; beyond it the memory starts anew
+REMEMBERED = 400_000  # results of one kind kept by a worker; beyond it the memory starts anew
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 
 
@@ -62,6 +61,21 @@ def _fields(message: bytes) -> Iterator[tuple[int, object]]:
         at += length
 
 
+class _Memory(dict):
+    """Results of a function by its argument, worked out when first asked for."""
+
+    def __init__(self, work: Callable):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, key):
+        result = self.work(key)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = result
+        return result
+
+
 class Transducer:
     """A compiled model: ``encode`` finds the shortest path of a text, ``decode`` reads pieces back."""
 
@@ -95,13 +109,15 @@ class Transducer:
         for piece, (i, weight) in self.arcs.items():
             self.lattice.add_word(piece, (piece, len(piece), i, weight))
         self.lattice.make_automaton()
-        joined = {c for p in self.arcs if len(p) > 1 for c in p}
+        self.neighbours = {p[i:i + 2] for p in self.arcs for i in range(len(p) - 1)}
+        joined = {c for pair in self.neighbours for c in pair}
         across = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.arcs)
         alone = "".join(re.escape(c) for c in "\n\t" if c not in joined)
         self.words = (re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|[{alone or SPACE}]", re.DOTALL)
                       if not across else re.compile(".+", re.DOTALL))
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.follows = _Memory(lambda pair: self._merge(pair[0] + pair[1]) == [*pair])
+        self.parts = _Memory(self._part)
+        self.known = _Memory(self._word)
 
     def _merge(self, text: str) -> list[str]:
         """Pieces that BPE makes of a text: join the neighbours of lowest weight, leftmost first."""
@@ -118,26 +134,18 @@ class Transducer:
                 costs[i] = arcs.get(parts[i] + parts[i + 1], none)[1]
         return parts
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        if len(self.follows) > 4 * MAX_WORDS:
-            self.follows.clear()
-        ok = self.follows[left, right] = self._merge(left + right) == [left, right]
-        return ok
-
     def _shortest_path(self, text: str) -> list[int]:
         """Piece ids of the best path of a text whose characters all have arcs."""
         merged, follows = self.kind == BPE, self.follows
         cost, last = [0.0] + [math.inf] * len(text), [("", 0, 0, 0.0)] * (len(text) + 1)
         for end, arc in self.lattice.iter(text):
             end += 1
+            if merged and cost[end] < math.inf:
+                continue  # no second path leads here
             start = end - arc[1]
+            if merged and start and not follows[last[start][0], arc[0]]:
+                continue
             total = cost[start] + arc[3]
-            if merged:
-                if cost[end] < math.inf:
-                    continue  # no second path leads here
-                if start and not (ok := follows.get((last[start][0], arc[0]))):
-                    if ok is False or not self._may_follow(last[start][0], arc[0]):
-                        continue
             if total < cost[end]:
                 cost[end], last[end] = total, arc
         ids, at = [], len(text)
@@ -146,33 +154,28 @@ class Transducer:
             at -= last[at][1]
         return ids[::-1]
 
+    def _part(self, part: str) -> bytes:
+        """Piece ids, as 32-bit integers, of characters that all have arcs or all lack one."""
+        if part[0] in self.arcs:
+            ids = self._shortest_path(part)
+        else:
+            ids = [self.byte_ids[b] for b in part.encode()] if self.byte_ids else [self.unknown]
+        return struct.pack(f"={len(ids)}i", *ids)
+
     def _word(self, word: str) -> bytes:
-        """Piece ids as 32-bit integers; characters without an arc become their bytes, or one unknown piece."""
-        ids = []
-        for has_arc, run in groupby(word, self.arcs.__contains__):
-            if has_arc:
-                ids += self._shortest_path("".join(run))
-            elif self.byte_ids:
-                ids += [self.byte_ids[b] for b in "".join(run).encode()]
-            else:
-                ids.append(self.unknown)
-        return np.array(ids, dtype=np.int32).tobytes()
+        """Piece ids of a word, cut where no piece holds both neighbours (characters without arcs stay together)."""
+        arcs, neighbours, start, path = self.arcs, self.neighbours, 0, []
+        for i in range(1, len(word)):
+            if word[i - 1:i + 1] not in neighbours and (word[i - 1] in arcs or word[i] in arcs):
+                path.append(self.parts[word[start:i]])
+                start = i
+        return b"".join([*path, self.parts[word[start:]]])
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
         words = self.words.findall((self.front + text).replace(" ", SPACE))
-        known = self.known
-        try:
-            path = b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > MAX_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word)
-            path = b"".join(map(known.__getitem__, words))
-        return np.frombuffer(path, dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
