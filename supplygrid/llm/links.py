@@ -78,27 +78,24 @@ def compare(rows: DataFrame, find: Callable[[pd.DataFrame], Iterator[pd.DataFram
 def components(edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each id of ``edges`` (id, root) reaches.
 
-    Alternates two steps until nothing changes: each id hands its larger neighbours, and then
-    its smaller ones, to the smallest of them.  That takes about log(longest chain) rounds, and
-    links never gather at more than the tasks of their ids.
+    Alternates two steps until every id has one link, to an id without any: each id hands its larger
+    neighbours, and then its smaller ones, to the smallest of them.  That takes about log(longest
+    chain) rounds, and links never gather at more than the tasks of their ids.
     """
     def smallest(links: DataFrame) -> DataFrame:
         """Links (a, b) with the smallest of a and its neighbours."""
         low = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         return links.join(low, "a")
 
-    links, before = materialize(edges.where("id <> root").select(
-        F.greatest("id", "root").alias("a"), F.least("id", "root").alias("b")).distinct()), None
+    links = materialize(edges.where("id <> root").select(
+        F.greatest("id", "root").alias("a"), F.least("id", "root").alias("b")).distinct())
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if state == before or not state[0]:
+        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        if not ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count():
             break
-        before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        down = smallest(larger)
+        down = smallest(smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         links = materialize(down.select(F.col("b").alias("a"), F.col("m").alias("b"))
                             .union(down.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-    return (links.groupBy("a").agg(F.min("b").alias("component"))
-            .union(links.select("b", "b").distinct()).toDF("id", "component")
-            .groupBy("id").agg(F.min("component").alias("component")))
+    return links.select("a", "b").union(links.select("b", "b").distinct()).toDF("id", "component")

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from supplygrid.llm import chat_format, shingle_join, source_mix, vector_dedup
+from supplygrid.llm.links import components
 
 
 def linked(ids: list[int], pairs: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
@@ -78,3 +79,15 @@ def test_events_fold_into_final_messages(spark):
     assert [tuple(t) for t in rows[1]["t"]] == [("user", "Hello </turn> \\s"), ("assistant", "good"), ("user", "<fine>")]
     assert [rows[1]["formatted"][s["start"]:s["end"]] for s in rows[1]["loss_spans"]] == ["good"]
     assert [tuple(t) for t in rows[2]["t"]] == [("", "")] and rows[2]["loss_spans"] == []
+
+
+def test_components_of_chains_stars_and_loose_links(spark):
+    rnd = random.Random(5)
+    chain = [(i, i + 1) for i in range(1000, 1040)]
+    star = [(i, 2000) for i in range(2001, 2300)] + [(2000, 7)]
+    loose = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(160)]
+    edges = [(a, b) for a, b in chain + star + loose if a != b]
+    expected = {i: root for i, (_, root) in linked(sorted({i for e in edges for i in e}), edges).items()}
+    found = components(spark.createDataFrame(edges + chain + [(5, 5)], "id long, root long")).collect()
+    assert len(found) == len(expected) and {r["id"]: r["component"] for r in found} == expected
+    assert components(spark.createDataFrame([], "id long, root long")).count() == 0
