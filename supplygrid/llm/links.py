@@ -15,19 +15,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplygrid.plans.context import materialize
+from supplygrid.llm.tables import stored
 
 
-def blocks(rows: DataFrame, keys: list[str], member: str, block_size: int, task_size: int,
-           size: Column | None = None) -> DataFrame:
-    """Rows of groups of two or more with block numbers ``mine``, ``low`` and ``high`` and a ``part``.
+def group_sizes(rows: DataFrame, keys: list[str], size: Column | None = None) -> DataFrame:
+    """Keys and ``size`` of each group of two rows or more: the sum of its rows' sizes (1 each, unless given)."""
+    return stored(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(F.lit(1) if size is None else size).alias("size"))
+                  .where("_rows > 1").drop("_rows"))
 
-    A group has a block for each ``block_size`` of its rows' sizes (1 each, unless given), and each row
-    goes to one group (low, high) for each of them.  A part gathers groups of about ``task_size`` together.
+
+def blocks(rows: DataFrame, keys: list[str], member: str, block_size: int, task_size: int, groups: DataFrame) -> DataFrame:
+    """Rows of ``groups`` (as of ``group_sizes``) with block numbers ``mine``, ``low`` and ``high`` and a ``part``.
+
+    A group has a block for each ``block_size`` of its size, and each row goes to one group (low, high) for each of them.  A part gathers groups of about ``task_size`` together.
     """
-    size = F.lit(1) if size is None else size
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(size).alias("_n")).where("_rows > 1")
-                        .drop("_rows").withColumn("_blocks", F.ceil(F.col("_n") / block_size)))
+    sizes = groups.select(*keys, F.col("size").alias("_n"), F.ceil(F.col("size") / block_size).alias("_blocks"))
     total = sizes.agg(F.sum(F.col("_n") * F.col("_blocks"))).first()[0] or 0
     mine = F.pmod(F.xxhash64(member), F.col("_blocks"))
     return (rows.join(sizes, keys).withColumn("mine", mine)
@@ -87,7 +89,7 @@ def components(edges: DataFrame) -> DataFrame:
         low = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         return links.join(low, "a")
 
-    links = materialize(edges.where("id <> root").select(
+    links = stored(edges.where("id <> root").select(
         F.greatest("id", "root").alias("a"), F.least("id", "root").alias("b")).distinct())
     while True:
         ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
@@ -96,6 +98,6 @@ def components(edges: DataFrame) -> DataFrame:
             break
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         down = smallest(smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        links = materialize(down.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = stored(down.select(F.col("b").alias("a"), F.col("m").alias("b"))
                             .union(down.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
     return links.select("a", "b").union(links.select("b", "b").distinct()).toDF("id", "component")

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.llm import tables
-from supplygrid.llm.links import blocks, compare, components, each_group, meeting, report
-from supplygrid.plans.context import materialize
+from supplygrid.llm.links import blocks, compare, components, each_group, group_sizes, meeting, report
 
 WORDS = 5
 JACCARD = 0.8
@@ -171,16 +170,16 @@ def candidate_links(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     for level in range(LEVELS):
         placed = steps.where(F.col("level") == level).drop("level")
         placed = placed if open_ is None else placed.join(open_, ["id", "run"])
-        full = materialize(placed.groupBy("run", "path").agg(F.count("*").alias("n"))
-                           .where(F.col("n") > BUCKET_ROWS).select("run", "path"))
+        buckets = group_sizes(placed, ["run", "path"])
+        full = buckets.where(F.col("size") > BUCKET_ROWS).select("run", "path")
         last = level == LEVELS - 1 or not full.head(1)
-        small = placed if last else placed.join(full, ["run", "path"], "left_anti")
-        dealt = blocks(small, ["run", "path"], "id", BLOCK_ROWS, 20 * BUCKET_ROWS)
-        found.append(materialize(compare(dealt.join(sets.select("id", "sketch"), "id"), _similar_sketches(threshold))
+        small = buckets if last else buckets.where(F.col("size") <= BUCKET_ROWS)
+        dealt = blocks(placed, ["run", "path"], "id", BLOCK_ROWS, 20 * BUCKET_ROWS, small)
+        found.append(tables.stored(compare(dealt.join(sets.select("id", "sketch"), "id"), _similar_sketches(threshold))
                                  .select("id", "root").distinct()))
         if last:
             break
-        open_ = materialize(placed.join(full, ["run", "path"]).select("id", "run"))
+        open_ = tables.stored(placed.join(full, ["run", "path"]).select("id", "run"))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
@@ -198,18 +197,19 @@ def near_duplicates(docs: DataFrame, jaccard: float = JACCARD, words: int = WORD
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     runs = runs_needed(jaccard)
-    described = materialize(
+    described = tables.stored(
         rows.mapInPandas(_describe_texts(runs, words), "id long, version long, digest binary, sketch binary, paths array<long>")
         .groupBy("id").agg(F.min(F.struct("version", "digest", "sketch", "paths")).alias("d")).select("id", "d.*"))
     classes = described.groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
-    members = materialize(described.select("id", "version", "digest").join(classes, "digest").drop("digest"))
+    members = tables.stored(described.select("id", "version", "digest").join(classes, "digest").drop("digest"))
     sets = described.join(members.where("id = class_id").select("id"), "id").select("id", "sketch", "paths")
-    groups = materialize(components(candidate_links(sets, runs, jaccard - SKETCH_SLACK)))
+    groups = tables.stored(components(candidate_links(sets, runs, jaccard - SKETCH_SLACK)))
     few = groups.count() <= 1_000_000  # ids and numbers: tens of MB at most once broadcast
     grouped = groups.join(members, "id").select("id", "version", "component", "copies")
     texts = rows.join(F.broadcast(grouped) if few else grouped, ["id", "version"]).dropDuplicates(["id"])
-    dealt = blocks(texts, ["component"], "id", BLOCK_BYTES, BLOCK_BYTES, F.greatest(F.octet_length("text"), F.lit(ROW_BYTES)))
-    found = materialize(compare(dealt, _similar_texts(jaccard, words)))
+    sizes = group_sizes(texts, ["component"], F.greatest(F.octet_length("text"), F.lit(ROW_BYTES)))
+    dealt = blocks(texts, ["component"], "id", BLOCK_BYTES, BLOCK_BYTES, sizes)
+    found = tables.stored(compare(dealt, _similar_texts(jaccard, words)))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("id", "class_id")
     joined = components(found).withColumnRenamed("id", "class_id")
     linked = members.join(counts, "class_id", "left").join(joined, "class_id", "left").select(

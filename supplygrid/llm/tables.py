@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplygrid.plans.context import work_path
+
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The given columns of ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read again, few of them in few partitions."""
+    path = work_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def text_bucket(doc_id: str = "doc_id", n: int = 10):
     """A stable share of documents: crc32 of the id's decimal text, modulo ``n`` (null id: 0)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % n, F.lit(0))

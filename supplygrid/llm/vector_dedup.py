@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.llm import tables
-from supplygrid.llm.links import blocks, compare, components, each_group, meeting, report
+from supplygrid.llm.links import blocks, compare, components, each_group, group_sizes, meeting, report
 from supplygrid.plans.context import materialize
 
 COSINE = 0.98
@@ -96,7 +96,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                                        F.col("v.embedding").cast("array<double>").alias("vector"))
              .mapInPandas(_cells(cosine), "id long, label string, width int, block int, x long, y long, "
                                           "visits boolean, vector array<double>"))
-    found = materialize(compare(blocks(cells, _KEYS, "id", BLOCK_ROWS, 5 * BLOCK_ROWS), _find(cosine)))
+    found = materialize(compare(blocks(cells, _KEYS, "id", BLOCK_ROWS, 5 * BLOCK_ROWS, group_sizes(cells, _KEYS)), _find(cosine)))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return (once.select("vec_id").join(counts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
             .join(components(found).withColumnRenamed("id", "vec_id"), "vec_id", "left")
