@@ -28,7 +28,7 @@ from supplygrid.llm.links import blocks, compare, components, each_group, group_
 
 WORDS = 5
 JACCARD = 0.8
-RECALL = 0.999  # of a run's splits, for pairs at the threshold after two of them
+RECALL = 0.999  # of all runs together, for pairs at the threshold that every level splits
 LEVELS = 4
 SKETCH = 128  # one byte each; the estimate's deviation at 0.8 is 0.035
 SKETCH_SLACK = 0.17
@@ -36,11 +36,12 @@ BUCKET_ROWS = 500  # compared by brute force; a larger bucket is split further
 BLOCK_ROWS = 8000  # sketches of one block, where the last level leaves more
 BLOCK_BYTES = 4 << 20  # texts of one block when groups are verified
 ROW_BYTES = 4096  # counted for a shorter text, so that a block has 1,024 rows at most on average
-_ODD = np.random.default_rng(7).integers(1, 2 ** 63, 400, dtype=np.uint64) | np.uint64(1)
+_ODD = np.random.default_rng(7).integers(1, 2 ** 63, 4000, dtype=np.uint64) | np.uint64(1)
 
 
 def runs_needed(jaccard: float, recall: float = RECALL) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - jaccard ** 2))
+    """Runs that find a pair of this similarity even if its buckets are split down to the last level."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - jaccard ** LEVELS))
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:

@@ -43,6 +43,17 @@ def test_documents_equal_brute_force(spark, monkeypatch):
     assert shingle_join.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_in_the_deepest_buckets():
+    draw, missed = np.random.default_rng(8), 0
+    runs = shingle_join.runs_needed(0.8)
+    for _ in range(4000):
+        tokens = draw.integers(1, 2 ** 63, 100, dtype=np.uint64)  # 80 in both sets, 10 in each alone
+        a, b = (shingle_join.describe(t, runs)[1] for t in (tokens[:90], tokens[10:]))
+        missed += not (a == b).all(axis=1).any()
+    assert missed <= 12
+    assert len(shingle_join.describe(tokens, shingle_join.runs_needed(0.4))[1]) == shingle_join.runs_needed(0.4)
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((8, 16))
