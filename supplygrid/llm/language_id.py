@@ -49,7 +49,7 @@ class TrigramProfiles:
         kept = [c for c in used.tolist() if self.is_letter[c]]
         table[kept] = kept
         letters = table[points]
-        keep = np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0)]
+        keep = np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0) | (owner[1:] != owner[:-1])]
         return letters[keep], owner[keep]
 
     def __call__(self, texts: list[str], groups: np.ndarray, n: int) -> np.ndarray:
