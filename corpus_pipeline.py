@@ -10,14 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplygrid.llm import language_id, pieces, secret_scan, shingle_join, source_mix
+from supplygrid.llm import language_id, pieces, secret_scan, shingle_join, source_mix, tables
 from supplygrid.plans.context import work_path
 
+HELD_OUT = 1000  # labelled texts that set a least score; a clean text is below them all once in so many
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters of a language; profiles are learned from the labelled ones."""
-    found = language_id.identify("text", language_id.learn_profiles(docs))
-    return docs.withColumn("_language", found).where(F.col("_language.lang") != language_id.UNKNOWN).drop("_language")
+    """Documents with letters that are as near to a language as labelled ones of similar length.
+
+    Short texts score lower, so each length (by powers of 4) has its own least score: the lowest of
+    its labelled documents, a third of which the profiles haven't seen.  Lengths with few of those,
+    and tables without labels, keep every document with letters.
+    """
+    held_out = tables.text_bucket(n=3) == 1
+    found = language_id.identify("text", language_id.learn_profiles(docs.where(~held_out)))
+    scored = tables.stored(docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_score", found["score"])
+                           .withColumn("_length", F.floor(F.log(4.0, F.char_length("text")))))
+    least = (scored.where("lang IS NOT NULL").groupBy("_length")
+             .agg(F.min("_score").alias("_least"), F.count_if(held_out).alias("_n")).where(F.col("_n") >= HELD_OUT))
+    return (scored.join(F.broadcast(least), "_length", "left")
+            .where("_least IS NULL OR _score >= _least").select(docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
