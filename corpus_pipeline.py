@@ -34,9 +34,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest doc_id in each group of near duplicates."""
-    groups = shingle_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document of the smallest doc_id in each group of near duplicates.
+
+    Rows are told apart by doc_id and text: two texts under one doc_id are compared each for itself,
+    and of rows that repeat both one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    alike = tables.stored(shingle_join.near_duplicates(rows, doc_id="_row").where("n_links > 0").select("_row", "component_id"))
+    first = (rows.select("_row", "doc_id").join(alike, "_row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    others = alike.select("_row").join(first, "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

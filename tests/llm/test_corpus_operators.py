@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from supplygrid.llm import chat_format, shingle_join, source_mix, vector_dedup
 from supplygrid.llm.links import components
 
@@ -43,6 +44,14 @@ def test_documents_equal_brute_force(spark, monkeypatch):
     assert shingle_join.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_row_of_each_group(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    rows = [(5, first), (5, first), (3, first + " end"), (7, first), (7, second), (8, None), (8, None), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, df, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(3, first + " end"), (7, second), (8, None), (9, "")]
+
+
 def test_pairs_at_the_threshold_meet_in_the_deepest_buckets():
     draw, missed = np.random.default_rng(8), 0
     runs = shingle_join.runs_needed(0.8)
