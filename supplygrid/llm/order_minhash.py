@@ -2,7 +2,8 @@
 
 A text's k-mers are its runs of K words, each numbered by how often the same run occurred
 before.  A random order of all numbered k-mers is cut into BINS equal ranges, and the two
-smallest of a text in each range are kept, put back into text order and hashed as a pair.
+smallest of a text in each range are kept, put back into text order and hashed as a pair.  A
+range with fewer than two takes the next ones of the order, so short texts have pairs as well.
 Two texts share a pair when they share both k-mers and have them in the same order, so the
 share of equal pairs falls with the edit distance, not only with the words in common.
 
@@ -41,7 +42,7 @@ def _occurrence(packed: Column, i: Column) -> Column:
 
 
 def signature(text: Column) -> Column:
-    """Sorted array of (range number, pair hash) packed into longs, one for each range in use.
+    """Sorted array of (range number, pair hash) packed into longs, one for each range.
 
     Null and empty texts, and those of white space, have an empty signature.
     """
@@ -72,22 +73,29 @@ def signature(text: Column) -> Column:
         return F.filter(ranked, lambda x, i: (i < 2) | (bin_of(F.get(ranked, i - 2)) != bin_of(x)))
 
     def pairs(kept: Column) -> Column:
-        def pair(x: Column, i: Column) -> Column:
-            second = F.get(kept, i + 1)
-            ordered = F.when(second.isNull() | (bin_of(second) != bin_of(x)), F.xxhash64(rank_of(x))).when(
+        """For each range, the first two k-mers from its start on; after the last range comes the first."""
+        n = F.size(kept)
+
+        def from_here(i: Column) -> Column:
+            """The pair that starts at ``kept[i]``, for its range and the empty ones before it."""
+            x, second = F.get(kept, i % n), F.get(kept, (i + 1) % n)
+            ordered = F.when(n == 1, F.xxhash64(rank_of(x))).when(
                 place_of(x) < place_of(second), F.xxhash64(rank_of(x), rank_of(second))).otherwise(
                 F.xxhash64(rank_of(second), rank_of(x)))
-            first = (i == 0) | (bin_of(F.get(kept, i - 1)) != bin_of(x))
-            return F.when(first, F.shiftleft(bin_of(x), 32).bitwiseOR(F.shiftrightunsigned(ordered, 32)))
+            low = F.when(i == 0, F.lit(0).cast("long")).otherwise(bin_of(F.get(kept, i - 1)) + 1)
+            high = F.when(i == n, F.lit(BINS - 1).cast("long")).otherwise(bin_of(x))
+            return F.when(low <= high, _let(F.shiftrightunsigned(ordered, 32), lambda h: F.transform(
+                F.sequence(low, high), lambda b: F.shiftleft(b, 32).bitwiseOR(h))))
 
-        return F.array_compact(F.transform(kept, pair))
+        return F.when(n > 0, F.flatten(F.array_compact(F.transform(F.sequence(F.lit(0), n), from_here)))).otherwise(
+            F.array().cast("array<long>"))
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
     return _let(words, lambda w: _let(kmers(w), lambda p: _let(numbered(p), lambda r: _let(smallest(r), pairs))))
 
 
 def fingerprint(signature: Column) -> Column:
-    """A signature as text: ten hexadecimal digits for each range in use."""
+    """A signature as text: ten hexadecimal digits for each range."""
     return F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 10, "0")), "")
 
 
