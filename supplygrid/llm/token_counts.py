@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,7 +85,13 @@ def _counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
         return lambda texts: [len(x) for b in byte_batches(texts) for x in model.encode(b, num_threads=1)]
     spec = json.loads(content)
     if encoding := _byte_level_encoding(spec):
-        return lambda texts: [sum(len(encoding.encode(p, allowed_special="all")) for p in parts(t)) for t in texts]
+        def count(texts: list[str]) -> list[int]:
+            cut = [list(parts(t)) for t in texts]
+            lengths = (len(x) for b in byte_batches([p for c in cut for p in c])
+                       for x in encoding.encode_batch(b, num_threads=1, allowed_special="all"))
+            return [sum(islice(lengths, len(c))) for c in cut]
+
+        return count
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
     from tokenizers import Tokenizer
 

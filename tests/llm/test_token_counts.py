@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -45,3 +46,18 @@ def test_parts_keep_the_text():
     text = "one two\n three  four " * 1000
     pieces = list(token_counts.parts(text, 50))
     assert "".join(pieces) == text and len(pieces) > 100
+
+
+def test_byte_level_texts_are_encoded_in_even_batches(monkeypatch):
+    sizes, encode_batch = [], tiktoken.Encoding.encode_batch
+
+    def noted(self, batch, **options):
+        sizes.append(sum(map(len, batch)))
+        return encode_batch(self, batch, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_batch", noted)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        counts = token_counts._counter(path, file.read())(["word " * 300_000, "", *["two words"] * 50_000])
+    assert counts[1:] == [0, *[len(Tokenizer.from_file(path).encode("two words").ids)] * 50_000]
+    assert sum(sizes) == 1_950_000 and len(sizes) == 4 and max(sizes) < 600_000
