@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplygrid.functions import as_date, month_start, share
+from supplygrid.functions import as_date, month_start, mtd_name, share
 from supplygrid.operators import flags, margins
 from supplygrid.operators.frame import contribution_frames, public
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, fill_measures
@@ -228,9 +228,8 @@ def reconcile_targets(spark: SparkSession, tables_dir: str, as_of=None, store: s
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
     first = month_start(as_of)
-    return ReportStore(spark, store or work_path(spark, "reports")).replace_one(
-        reconcile(fill_facts(tables, first, as_of), load_targets(tables, first)),
-        "ach", "reconciliation", "month", f"{first:%Y-%m}")
+    return ReportStore(spark, store or work_path(spark, "reports")).replace_period(
+        reconcile(fill_facts(tables, first, as_of), load_targets(tables, first)), "ach", "reconciliation", mtd_name(first))
 
 
 def sccf_by_category_period(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -9,8 +9,9 @@ fill-rate streak alert, the achievement reconciliation), and stores them in
 a :class:`~supplygrid.sinks.store.ReportStore`.
 
 Raw lines are read once per run: they are reduced to daily cell sums, which
-are checkpointed and feed the frames, trend and benchmark.  Days already in
-the store are left out of the computation, not only out of the write.
+are checkpointed and feed the frames, trend, benchmark and reconciliation.
+Days already in the store are left out of the computation, not only out of
+the write.  All outputs of a run become visible together.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplygrid.functions import month_start, month_text, trend_name
+from supplygrid.functions import month_start, mtd_name, trend_name
 from supplygrid.operators import alerts, flags, margins
 from supplygrid.operators.frame import daily_cells, frame_columns, frames_from_cells, period_cells
 from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi
@@ -29,15 +30,22 @@ from supplygrid.operators.trend import kpi_trend
 from supplygrid.plans.context import materialize, resolve_as_of, work_path
 from supplygrid.plans.frames import kpi_facts, reconcile, typed
 from supplygrid.plans.trends import TREND_COLUMNS
-from supplygrid.sinks.store import ReportStore
+from supplygrid.sinks.store import Output, ReportStore
 from supplygrid.sources.facts import load_targets, quarantine_replenishment
 from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.mail import fill_candidates
 from supplygrid.sources.tables import Tables
 
 
-def _with_month(df: DataFrame, month: dt.date) -> DataFrame:
-    return df.withColumn("month", month_text(F.lit(month)))
+def report_outputs(frames: DataFrame, kpi: Kpi, replaces: list[str]) -> list[Output]:
+    """Frames (with their target sums), margins and national lines of all periods, for the store."""
+    national = margins.national_summary(frames, kpi)
+    axes = {"town_margins": margins.town_margins(frames, kpi), "basepack_margins": margins.basepack_margins(frames, kpi)}
+    if kpi.flagged:
+        axes = {kind: flag_against_national(rows, national, kpi) for kind, rows in axes.items()}
+    columns = frame_columns(kpi) + (["below"] if kpi.flagged else [])
+    kinds = {**axes, "national": national, "frames": typed(frames.select(*columns))}
+    return [Output(kpi.name, kind, rows, tuple(replaces)) for kind, rows in kinds.items()]
 
 
 def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store: str | None = None,
@@ -52,55 +60,34 @@ def run_report(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store
     tables = Tables(spark, tables_dir, sent_before, facts_dir)
     as_of = resolve_as_of(tables, as_of)
     month = month_start(as_of)
-    mtext = f"{month:%Y-%m}"
     rs = ReportStore(spark, store or work_path(spark, "reports"))
 
-    stored_days = [p for p in rs.stored_periods(kpi.name, "frames", mtext) if len(p) == len("yyyy-MM-dd")]
-    periods = month_periods(as_of, daily=True, rolling=not kpi.daily_only).without_days(stored_days)
+    # Stored days are left out of the computation, so they are never written again.
+    periods = month_periods(as_of, daily=True, rolling=not kpi.daily_only).without_days(
+        rs.stored_days(kpi.name, f"{month:%Y-%m}"))
     targets = load_targets(tables, month)
 
     daily = materialize(daily_cells(kpi_facts(tables, kpi, month, as_of), kpi))
     frames = frames_from_cells(period_cells(daily, kpi, periods), targets, kpi, periods)
     bench = flags.benchmark_row(daily, kpi, targets)
-    if kpi.flagged:
-        frames = flags.flag_below(frames, kpi, bench)
-    frames = materialize(_with_month(frames, month))
-
-    def store_split(df: DataFrame, kind: str) -> None:
-        # One dynamic-overwrite write: the daily partitions in ``df`` are only
-        # days not stored yet (stored days were left out of the computation),
-        # so they are created once, while MTD and ten-day partitions are replaced.
-        rs.replace(df, kpi.name, kind)
-
-    if with_extras:
-        national = margins.national_summary(frames, kpi)
-        for kind, rows in (("town_margins", margins.town_margins(frames, kpi)),
-                           ("basepack_margins", margins.basepack_margins(frames, kpi))):
-            if kpi.flagged:
-                rows = flag_against_national(rows, national, kpi)
-            store_split(_with_month(rows, month), kind)
-        store_split(_with_month(national, month), "national")
-    # A day counts as stored once its frame is, so the frames come last: a run that
-    # stopped before them is made up for by the next one.
-    cols = frame_columns(kpi) + (["below"] if kpi.flagged else [])
-    store_split(typed(frames.select(*cols, "month")), "frames")
-
     trend = kpi_trend(daily, kpi, targets if kpi.uses_cell_target else None).select(*TREND_COLUMNS[kpi.name])
     if kpi.flagged:
-        trend = flags.flag_below(trend, kpi, bench)
-    rs.replace(trend.withColumn("month", F.lit(mtext)).withColumn("period", F.lit(trend_name(month))),
-               kpi.name, "trend")
+        frames, trend = flags.flag_below(frames, kpi, bench), flags.flag_below(trend, kpi, bench)
+    trend, name = materialize(trend), trend_name(month)
+    outputs = report_outputs(materialize(frames), kpi, periods.fixed_names())
+    outputs.append(Output(kpi.name, "trend", trend.withColumn("period", F.lit(name)), (name,)))
+
+    def extra(kind: str, rows: DataFrame, period: str) -> None:
+        outputs.append(Output(kpi.name, kind, rows.withColumn("period", F.lit(period)), (period,)))
 
     if with_extras and kpi is SCCF:
-        streaks = alerts.trailing_streak(rs.read(kpi.name, "trend").where(F.col("month") == mtext), "sccf")
-        found = alerts.streak_alerts(streaks, targets)
-        rs.replace_one(alerts.alert_messages(found), "sccf", "outbox", "as_of", f"{as_of:%Y-%m-%d}")
+        found = alerts.streak_alerts(alerts.trailing_streak(trend, "sccf"), targets)
+        extra("outbox", alerts.alert_messages(found), f"{as_of:%Y-%m-%d}")
     if with_extras and kpi is ACH:
-        recon = reconcile(kpi_facts(tables, kpi, month, as_of), targets)
-        rs.replace_one(recon, "ach", "reconciliation", "month", mtext)
+        extra("reconciliation", reconcile(daily, targets), mtd_name(month))
     if with_extras and kpi is QMIX:
-        undated = quarantine_replenishment(tables, month, as_of).where("reason = 'date'")
-        rs.replace_one(undated, "qmix", "quarantine", "month", mtext)
+        extra("quarantine", quarantine_replenishment(tables, month, as_of).where("reason = 'date'"), mtd_name(month))
+    rs.publish(*outputs)
     return rs
 
 
@@ -113,9 +100,8 @@ def flag_against_national(rows: DataFrame, national: DataFrame, kpi: Kpi) -> Dat
 
 
 def stored_frames(rs: ReportStore, kpi: Kpi, month: dt.date, flagged: bool | None = None) -> DataFrame:
-    df = rs.read(kpi.name, "frames")
     cols = frame_columns(kpi) + (["below"] if (kpi.flagged if flagged is None else flagged) else [])
-    return df.where(F.col("month") == f"{month:%Y-%m}").select(*cols)
+    return rs.read(kpi.name, "frames", f"{month:%Y-%m}").select(*cols)
 
 
 def _job(spark: SparkSession, tables_dir: str, kpi: Kpi, as_of=None, store: str | None = None,
@@ -172,8 +158,8 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, kpi: Kpi, days: list
     return rs
 
 
-def first_stored_fill_facts(tables: Tables, as_of: dt.date) -> DataFrame:
-    """Fill lines behind each day's stored frame if the job had run daily through the month.
+def first_stored_fill_facts(tables: Tables, as_of: dt.date, stored: list[str] = ()) -> DataFrame:
+    """Fill lines behind each day's stored frame if the job had run daily through the month, without ``stored`` days.
 
     A run on day r sees mail sent before r + 1 and uses the latest visible copy
     of each file name.  So a copy is current for runs in
@@ -184,7 +170,8 @@ def first_stored_fill_facts(tables: Tables, as_of: dt.date) -> DataFrame:
     the whole month is one plan instead of one job per day.
     """
     first = month_start(as_of)
-    copies = fill_candidates(tables.mail).where(F.col("file_day").between(F.lit(first), F.lit(as_of)))
+    copies = fill_candidates(tables.mail).where(F.col("file_day").between(F.lit(first), F.lit(as_of))
+                                                & ~F.col("file_day").cast("string").isin(list(stored)))
     order = Window.partitionBy("file_name").orderBy("sent_at", "attachment_id")
     copies = copies.select(
         "attachment_id", "file_day",
@@ -205,30 +192,24 @@ def first_stored_fill_facts(tables: Tables, as_of: dt.date) -> DataFrame:
 
 
 def backfill_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> ReportStore:
-    """Store the daily fill frames of as_of's month as daily runs would have, in one plan.
+    """Store the daily fill reports of as_of's month as daily runs would have, in one plan.
 
-    Days already stored are kept as they are (write-once).
+    Days already stored are kept as they are, and their sheets aren't read.
     """
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
     month = month_start(as_of)
     rs = ReportStore(spark, store or work_path(spark, "refresh"))
-    stored = [p for p in rs.stored_periods("sccf", "frames", f"{month:%Y-%m}") if len(p) == len("yyyy-MM-dd")]
+    stored = rs.stored_days("sccf", f"{month:%Y-%m}")
     periods = month_periods(as_of, daily=True, rolling=False).without_days(stored)
-    facts = first_stored_fill_facts(tables, as_of)
+    facts = first_stored_fill_facts(tables, as_of, stored)
     daily, targets = materialize(daily_cells(facts, SCCF)), load_targets(tables, month)
     frames = frames_from_cells(period_cells(daily, SCCF, periods), targets, SCCF, periods)
-    frames = flags.flag_below(frames, SCCF, flags.benchmark_row(daily, SCCF, targets))
-    rs.append_new(typed(_with_month(frames.select(*frame_columns(SCCF), "below"), month)), "sccf", "frames")
+    frames = materialize(flags.flag_below(frames, SCCF, flags.benchmark_row(daily, SCCF, targets)))
+    rs.publish(*report_outputs(frames, SCCF, []))
     return rs
 
 
-def _month_days(tables: Tables, as_of=None) -> tuple[dt.date, list[dt.date]]:
-    end = resolve_as_of(tables, as_of)
-    first = month_start(end)
-    return first, [first + dt.timedelta(days=i) for i in range((end - first).days + 1)]
-
-
 def refresh_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Daily fill frames of a month as stored by daily runs: each day by the first run with its lines."""
     tables = Tables(spark, tables_dir)

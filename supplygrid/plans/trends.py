@@ -98,8 +98,8 @@ def alert_messages(spark: SparkSession, tables_dir: str, as_of=None, threshold:
     """
     found = streak_alerts(spark, tables_dir, as_of, threshold, days, k, town)
     sent = resolve_as_of(Tables(spark, tables_dir), as_of)
-    return ReportStore(spark, store or work_path(spark, "reports")).replace_one(
-        alerts.alert_messages(found, threshold, days), "sccf", "outbox", "as_of", f"{sent:%Y-%m-%d}")
+    return ReportStore(spark, store or work_path(spark, "reports")).replace_period(
+        alerts.alert_messages(found, threshold, days), "sccf", "outbox", f"{sent:%Y-%m-%d}")
 
 
 def enrich_alerts(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.90,

@@ -161,8 +161,8 @@ def test_resent_sheet_without_lines_clears_its_day(spark, tmp_path):
 def test_outbox_of_a_day_is_replaced_by_no_messages(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path))
     message = spark.createDataFrame([("ALPHA", 1, "made up")], "town string, n int, message string")
-    assert store.replace_one(message, "sccf", "outbox", "as_of", "2024-06-30").count() == 1
-    assert store.replace_one(message.where("n > 1"), "sccf", "outbox", "as_of", "2024-06-30").count() == 0
+    assert store.replace_period(message, "sccf", "outbox", "2024-06-30").count() == 1
+    assert store.replace_period(message.where("n > 1"), "sccf", "outbox", "2024-06-30").count() == 0
     assert store.read("sccf", "outbox").count() == 0
 
 

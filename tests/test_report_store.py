@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 
+from supplygrid.operators.kpi import SCCF
 from supplygrid.plans import jobs, trends
-from supplygrid.sinks.store import ReportStore
+from supplygrid.sinks.store import Output, ReportStore
 
+KINDS = ("frames", "town_margins", "basepack_margins", "national", "trend")
 TARGET = "target_month date, category string, town_name string, sku_name string, allocation_cs decimal(18,2), tgt_tp_cr decimal(28,10)"
 
 
@@ -35,30 +37,48 @@ def periods(store: ReportStore, kind: str) -> set[str]:
     return {r["period"] for r in store.read("sccf", kind).select("period").distinct().collect()}
 
 
-def test_margins_survive_a_stopped_run(spark, folder, tmp_path, monkeypatch):
-    write = ReportStore.replace
+def test_a_stopped_run_leaves_the_old_state(spark, folder, tmp_path, monkeypatch):
+    store = ReportStore(spark, f"{tmp_path}/store")
+    jobs.run_report(spark, folder, SCCF, dt.date(2024, 6, 1), store.root)
+    before = {kind: sorted(map(str, store.read("sccf", kind).collect())) for kind in KINDS}
+    path, write = store.path, []
 
-    def stop(self, df, kpi, kind, *args, **kwargs):
-        if kind == "national":
+    def stop(kpi, kind):
+        """Lets one more output be written with each attempt."""
+        write.append(kind)
+        if len(write) > attempt:
             raise RuntimeError("stopped")
-        write(self, df, kpi, kind, *args, **kwargs)
-
-    path = f"{tmp_path}/store"
-    monkeypatch.setattr(ReportStore, "replace", stop)
-    with pytest.raises(RuntimeError):
-        jobs.sccf_report_job(spark, folder, store=path)
-    monkeypatch.setattr(ReportStore, "replace", write)
-    jobs.sccf_report_job(spark, folder, store=path)
-    store = ReportStore(spark, path)
-    days = {"2024-06-01", "2024-06-02"}
-    for kind in ("frames", "town_margins", "basepack_margins", "national"):
-        assert days <= periods(store, kind)
+        return path(kpi, kind)
+
+    for attempt in range(len(KINDS) + 1):
+        write.clear()
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+            patched.setattr(ReportStore, "path", lambda self, *names: stop(*names))
+            patched.setattr(ReportStore, "_commit", lambda *args: stop("", ""))
+            jobs.run_report(spark, folder, SCCF, dt.date(2024, 6, 2), store.root, with_extras=False)
+        assert {kind: sorted(map(str, store.read("sccf", kind).collect())) for kind in KINDS} == before
+    jobs.sccf_report_job(spark, folder, store=store.root)
+    for kind in KINDS[:-1]:
+        assert {"2024-06-01", "2024-06-02"} <= periods(store, kind)
+
+
+def test_an_emptied_period_reads_as_empty(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("2024-06-MTD", 1), ("2024-06-TDP1", 2), ("2024-05-MTD", 3)], "period string, n int")
+    store.publish(Output("sccf", "frames", rows))
+    store.publish(Output("sccf", "frames", rows.where("n = 2"), ("2024-06-MTD", "2024-06-TDP1")))
+    assert sorted(r["n"] for r in store.read("sccf", "frames").collect()) == [2, 3]
+    assert sorted(r["period"] for r in store.list_reports().collect()) == ["2024-05-MTD", "2024-06-TDP1"]
+    store.publish(Output("sccf", "frames", rows.limit(0), ("2024-06-TDP1", "2024-05-MTD")))
+    assert store.read("sccf", "frames").count() == 0 and store.read("sccf", "trend") is None
 
 
 def test_report_job_continues_a_backfilled_store(spark, folder, tmp_path):
-    path = f"{tmp_path}/store"
-    days = jobs.refresh_daily_store(spark, folder, store=path).count()
-    assert days and jobs.sccf_report_job(spark, folder, store=path).count() > days
+    store = ReportStore(spark, f"{tmp_path}/store")
+    days = jobs.refresh_daily_store(spark, folder, store=store.root).count()
+    assert days and jobs.sccf_report_job(spark, folder, store=store.root).count() > days
+    for kind in KINDS[:-1]:
+        assert {"2024-06-01", "2024-06-02", "2024-06-MTD"} <= periods(store, kind)
 
 
 def test_later_targets_leave_the_default_month(spark, folder):
