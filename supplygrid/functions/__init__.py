@@ -9,6 +9,7 @@ from supplygrid.functions.dates import (
     month_text,
     mtd_name,
     parse_report_date,
+    region_from_file_name,
     tdp_bounds,
     tdp_label,
     tdp_name,
@@ -29,7 +30,7 @@ from supplygrid.functions.ratios import complement_ratio, safe_ratio, share
 __all__ = [
     "OVERALL", "UNSPECIFIED", "as_date", "complement_ratio", "contains_ci",
     "date_from_file_name", "day_label", "is_blank", "label_unspecified", "month_end",
-    "month_start", "month_text", "mtd_name", "normalize_key", "parse_report_date",
+    "month_start", "month_text", "mtd_name", "normalize_key", "parse_report_date", "region_from_file_name",
     "safe_ratio", "share", "strip_spaces", "tdp_bounds", "tdp_label", "tdp_name",
     "ten_day_period", "trend_name",
 ]

@@ -38,12 +38,21 @@ def parse_report_date(col: Column | str) -> Column:
     return F.when(c.rlike(REPORT_DATE_SHAPE), try_to_date(c, SHORT_MONTH_PATTERN))
 
 
+def _dated_part(col: Column | str) -> Column:
+    """Tokens 4 to 6 of a fill file name: its date, region and extension; null if there are fewer."""
+    tokens = F.split(F.regexp_replace(_c(col), r"^\s+|\s+$", ""), r"\s+")
+    return F.when(F.size(tokens) >= 4, F.array_join(F.slice(tokens, 4, 3), " "))
+
+
 def file_name_date_text(col: Column | str) -> Column:
     """The date part of a fill file name: tokens 4 to 6, less the last nine characters."""
-    tokens = F.split(F.regexp_replace(_c(col), r"^\s+|\s+$", ""), r"\s+")
-    joined = F.array_join(F.slice(tokens, 4, 3), " ")
-    keep = F.greatest(F.length(joined) - F.lit(FILE_NAME_SUFFIX_LEN), F.lit(0))
-    return F.when(F.size(tokens) >= 4, F.call_function("left", joined, keep))
+    joined = _dated_part(col)
+    return F.left(joined, F.greatest(F.length(joined) - F.lit(FILE_NAME_SUFFIX_LEN), F.lit(0)))
+
+
+def region_from_file_name(col: Column | str) -> Column:
+    """The sender's region code at the end of a fill file name, e.g. ``K3Q``; null if it has another ending."""
+    return F.upper(F.nullif(F.regexp_extract(_dated_part(col), r"(?i)_([a-z0-9]{3})\.xlsx$", 1), F.lit("")))
 
 
 def date_from_file_name(col: Column | str) -> Column:

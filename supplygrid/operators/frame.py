@@ -62,6 +62,23 @@ def _present_periods(cells: DataFrame, periods: Periods) -> DataFrame:
     return cells.select("period").where(periods.is_daily(F.col("period"))).union(fixed).distinct()
 
 
+def frame_values(frame: DataFrame, kpi: Kpi) -> DataFrame:
+    """The frame's columns from joined cells and target sums: labelled keys, measures, KPI and shares."""
+    values = [F.col(c) for c in kpi.summed]
+    if kpi.has_own_column:
+        values.append(kpi.value().alias(kpi.name))
+    return frame.select(
+        "period",
+        label_unspecified("basepack").alias("basepack"),
+        label_unspecified("category").alias("category"),
+        label_unspecified("town").alias("town"),
+        *values,
+        share("bp_tgt_cr", "tot_tgt_cr").alias("bp_bc"),
+        share("town_tgt_cr", "tot_tgt_cr").alias("town_bc"),
+        *HIDDEN,
+    )
+
+
 def frames_from_cells(cells: DataFrame, targets: DataFrame, kpi: Kpi, periods: Periods,
                       category_fanout: bool = False) -> DataFrame:
     """Contribution frames of every period from per-period cell sums.
@@ -93,19 +110,7 @@ def frames_from_cells(cells: DataFrame, targets: DataFrame, kpi: Kpi, periods: P
              .join(per_period(tw), ["period", "town"], "full")
              .join(categories, "basepack", "left")
              .withColumn("tot_tgt_cr", total_target_value(targets)))
-    values = [F.col(c) for c in kpi.summed]
-    if kpi.has_own_column:
-        values.append(kpi.value().alias(kpi.name))
-    return frame.select(
-        "period",
-        label_unspecified("basepack").alias("basepack"),
-        label_unspecified("category").alias("category"),
-        label_unspecified("town").alias("town"),
-        *values,
-        share("bp_tgt_cr", "tot_tgt_cr").alias("bp_bc"),
-        share("town_tgt_cr", "tot_tgt_cr").alias("town_bc"),
-        *HIDDEN,
-    )
+    return frame_values(frame, kpi)
 
 
 def contribution_frames(facts: DataFrame, targets: DataFrame, kpi: Kpi, periods: Periods,

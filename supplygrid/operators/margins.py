@@ -57,7 +57,7 @@ def basepack_margins(frame: DataFrame, kpi: Kpi) -> DataFrame:
 
 
 def national_summary(frame: DataFrame, kpi: Kpi,
-                     excluded: Sequence[str] = SPECIAL_CHANNELS) -> DataFrame:
+                     excluded: Sequence[str] = SPECIAL_CHANNELS, by: Sequence[str] = ("period",)) -> DataFrame:
     """One row per period: the KPI over all rows and over rows outside ``excluded`` towns.
 
     Rows whose town reads 'unspecified' count in both; matching is exact, so a
@@ -68,9 +68,9 @@ def national_summary(frame: DataFrame, kpi: Kpi,
     for c in kpi.summed:
         aggs.append(F.sum(c).alias(c))
         aggs.append(F.sum(F.when(keep, F.col(c))).alias(f"{c}__excl"))
-    g = frame.groupBy("period").agg(*aggs)
+    g = frame.groupBy(*by).agg(*aggs)
     return g.select(
-        "period",
+        *by,
         kpi.value().alias(f"national_{kpi.name}"),
         kpi.value(lambda c: F.col(f"{c}__excl")).alias(f"national_{kpi.name}_excl"),
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplygrid.functions import day_label, month_start, mtd_name, tdp_bounds, tdp_name
@@ -95,8 +95,7 @@ def label_days(daily_cells: DataFrame, periods: Periods, day_col: str = "day") -
     return daily_cells.withColumn("period", F.explode(periods.labels_of(F.col(day_col))))
 
 
-def month_spine(spark: SparkSession, as_of: dt.date, lag_days: int = 0) -> DataFrame:
-    """One row per day from the start of the month through ``as_of - lag_days``."""
+def month_days(as_of: dt.date, lag_days: int = 0) -> Column:
+    """Array of all days from the start of the month through ``as_of - lag_days``."""
     end = as_of - dt.timedelta(days=lag_days)
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(month_start(end)), F.lit(end))).alias("day"))
+    return F.sequence(F.lit(month_start(end)), F.lit(end))

@@ -21,16 +21,19 @@ def total_target_value(targets: DataFrame) -> Column:
     return targets.agg(F.sum("tgt_cr")).scalar()
 
 
-def member_rollups(targets: DataFrame) -> DataFrame:
+def member_rollups(targets: DataFrame, *also_by: str) -> DataFrame:
     """Per-basepack, per-town and per-cell target sums in one grouping-sets aggregation.
 
+    Columns in ``also_by`` keep the groups apart.
+
     Columns: ``_gid`` (0 cell, 1 basepack, 2 town), basepack, town, tgt_cr,
     tgt_cs, category (smallest of the basepack).  Frames read all three
     levels from this one result, so the targets are scanned and shuffled once
     and Spark reuses the exchange for each consumer.  Null keys are dropped
     here: they only count in the total.
     """
-    g = targets.groupingSets([["basepack", "town"], ["basepack"], ["town"]], "basepack", "town").agg(
+    sets = [[*also_by, *keys] for keys in (["basepack", "town"], ["basepack"], ["town"])]
+    g = targets.groupingSets(sets, *also_by, "basepack", "town").agg(
         F.sum("tgt_cr").alias("tgt_cr"), F.sum("tgt_cs").alias("tgt_cs"),
         F.min("category").alias("category"), F.grouping_id().alias("_gid"))
     keyed = ((F.col("_gid") == 0) & F.col("basepack").isNotNull() & F.col("town").isNotNull()) \

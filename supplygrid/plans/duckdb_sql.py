@@ -588,6 +588,87 @@ UNION ALL SELECT 'ach', '2024-06', period FROM (SELECT * FROM fill_labels UNION
 UNION ALL SELECT 'qmix', '2024-06', period FROM (SELECT * FROM rpl_labels UNION SELECT * FROM fixed)
 UNION ALL SELECT 'stock', '2024-06', period FROM (SELECT * FROM rpl_labels UNION SELECT '2024-06-trends')"""
 
+# ---------------------------------------------------------------- senders and supply
+
+# Chosen fill sheets with the region code at the end of tokens 4 to 6 of their names.
+FILL_REGIONS = r"""
+fill_regions AS (
+  SELECT c.attachment_id, c.file_day,
+         upper(nullif(regexp_extract(substr(t.j, greatest(length(t.j) - 8, 1)), '^_([A-Za-z0-9]{3})\.[xX][lL][sS][xX]$', 1), '')) AS region
+  FROM fill_chosen_all c JOIN fill_txt t USING (attachment_id)
+)"""
+
+FILL_RATE_BY_SENDER = _with(FILL_MAIL, FILL_REGIONS) + """
+SELECT r.region, count(DISTINCT r.attachment_id) AS n_sheets, CAST(sum(l.cs) AS DECIMAL(28,2)) AS ord_qty,
+       CAST(sum(l.cs_1) AS DECIMAL(28,2)) AS inv_qty,
+       CAST(sum(l.cs_1) AS DOUBLE) / NULLIF(CAST(sum(l.cs) AS DOUBLE), 0) AS sccf
+FROM fill_regions r LEFT JOIN fill_sheet_rows l USING (attachment_id) GROUP BY r.region"""
+
+MISSING_FILL_SHEETS = _with(FILL_MAIL, FILL_REGIONS) + """
+SELECT r.region, CAST(d.day AS DATE) AS day,
+       (SELECT max(s.file_day) FROM fill_regions s WHERE s.region = r.region AND s.file_day < d.day) AS last_day
+FROM (SELECT DISTINCT region FROM fill_regions WHERE region IS NOT NULL) r,
+     (SELECT unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS day) d
+WHERE NOT EXISTS (SELECT 1 FROM fill_regions s WHERE s.region = r.region AND s.file_day = d.day)"""
+
+LATE_SHEET_IMPACT = _with(FILL_MAIL) + """,
+copies AS (
+  SELECT attachment_id, date_trunc('month', file_day)::DATE AS month, file_name,
+         row_number() OVER (PARTITION BY file_name ORDER BY sent_at, attachment_id) = 1 AS is_first,
+         row_number() OVER (PARTITION BY file_name ORDER BY sent_at DESC, attachment_id DESC) = 1 AS is_final
+  FROM fill_days WHERE file_day IS NOT NULL
+),
+names AS (SELECT month, file_name, count(*) AS n FROM copies GROUP BY 1, 2),
+rates AS (
+  SELECT month, CAST(sum(cs_1) FILTER (is_first) AS DOUBLE) / NULLIF(CAST(sum(cs) FILTER (is_first) AS DOUBLE), 0) AS a,
+         CAST(sum(cs_1) FILTER (is_final) AS DOUBLE) / NULLIF(CAST(sum(cs) FILTER (is_final) AS DOUBLE), 0) AS b
+  FROM copies JOIN fill_sheet_rows USING (attachment_id) GROUP BY month
+)
+SELECT n.month, n.n_sheets, n.n_resent, a AS sccf_first, b AS sccf_final, b - a AS change
+FROM (SELECT month, count(*) AS n_sheets, count(*) FILTER (n > 1) AS n_resent FROM names GROUP BY month) n
+LEFT JOIN rates USING (month)"""
+
+LOST_SALES_CAUSES = _with(FILL_MAIL, RPL_ALL_MAIL) + """,
+f AS (SELECT day, basepack, town, sum(ord_qty) - sum(inv_qty) AS unfilled FROM fill_facts_all
+      WHERE basepack IS NOT NULL AND town IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(inv_qty) < sum(ord_qty)),
+s AS (SELECT day, basepack, town, sum(stock) AS stock FROM rpl_facts_all GROUP BY 1, 2, 3),
+v AS (SELECT target_month, upper(sku_name) AS basepack,
+             CAST(sum(tgt_tp_cr) AS DOUBLE) / NULLIF(CAST(sum(allocation_cs) AS DOUBLE), 0) AS per_case
+      FROM town_sku_targets WHERE tgt_tp_cr IS NOT NULL AND allocation_cs IS NOT NULL GROUP BY 1, 2)
+SELECT f.day, f.basepack, f.town, CAST(f.unfilled AS DECIMAL(28,2)) AS unfilled, CAST(s.stock AS DECIMAL(28,2)) AS stock,
+       CASE WHEN s.stock IS NULL THEN 'unknown' WHEN s.stock >= f.unfilled THEN 'in_stock' ELSE 'short' END AS cause,
+       CAST(f.unfilled AS DOUBLE) * v.per_case AS lost_cr
+FROM f LEFT JOIN s USING (day, basepack, town)
+LEFT JOIN v ON v.basepack = f.basepack AND v.target_month = date_trunc('month', f.day)"""
+
+STOCK_COVER_DAYS = _with(RPL_JUNE_MAIL) + """,
+r AS (SELECT * FROM rpl_facts_all WHERE day BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'),
+c AS (SELECT basepack, town, max(day) FILTER (stock IS NOT NULL) AS stock_day,
+             CAST(sum(norm_qty) AS DOUBLE) / NULLIF(count(DISTINCT day) FILTER (norm_qty IS NOT NULL), 0) AS norm_per_day
+      FROM r GROUP BY 1, 2),
+s AS (SELECT c.*, (SELECT sum(r.stock) FROM r WHERE r.day = c.stock_day AND r.basepack IS NOT DISTINCT FROM c.basepack
+                   AND r.town IS NOT DISTINCT FROM c.town) AS stock FROM c)
+SELECT basepack, town, stock_day, CAST(stock AS DECIMAL(28,2)) AS stock, norm_per_day,
+       CAST(stock AS DOUBLE) / NULLIF(norm_per_day, 0) AS cover_days
+FROM s"""
+
+FILL_RATE_DRIVERS = _with(FILL_MAIL) + """,
+c AS (SELECT date_trunc('month', day)::DATE AS month, coalesce(basepack, chr(1)) AS basepack, coalesce(town, chr(1)) AS town,
+             CAST(coalesce(sum(ord_qty), 0) AS DOUBLE) AS o, CAST(coalesce(sum(inv_qty), 0) AS DOUBLE) AS i
+      FROM fill_facts_all GROUP BY 1, 2, 3),
+t AS (SELECT month, sum(o) AS o, sum(i) AS i FROM c GROUP BY month),
+m AS (SELECT b.month, b.o AS all1, a.o AS all0, a.i / a.o AS rate
+      FROM t b JOIN t a ON b.month = a.month + INTERVAL 1 MONTH WHERE a.o <> 0 AND b.o <> 0),
+k AS (SELECT m.*, c.basepack, c.town FROM m JOIN c ON c.month = m.month
+      UNION SELECT m.*, c.basepack, c.town FROM m JOIN c ON m.month = c.month + INTERVAL 1 MONTH),
+x AS (SELECT k.*, coalesce(b.o, 0) AS o1, coalesce(b.i, 0) AS i1, coalesce(a.o, 0) AS o0, coalesce(a.i, 0) AS i0 FROM k
+      LEFT JOIN c b ON b.month = k.month AND b.basepack = k.basepack AND b.town = k.town
+      LEFT JOIN c a ON k.month = a.month + INTERVAL 1 MONTH AND a.basepack = k.basepack AND a.town = k.town),
+y AS (SELECT *, (i1 - rate * o1) / all1 - (i0 - rate * o0) / all0 AS change,
+             CASE WHEN o0 = 0 THEN 0 ELSE (o1 / all1 - o0 / all0) * (i0 / o0 - rate) END AS mix_effect FROM x)
+SELECT month, nullif(basepack, chr(1)) AS basepack, nullif(town, chr(1)) AS town, change, mix_effect, change - mix_effect AS rate_effect
+FROM y"""
+
 # Each query's SQL, for the queries whose result SQL states exactly.
 QUERIES: dict[str, str] = {
     "select_replenishment_attachments": SELECT_REPLENISHMENT_ATTACHMENTS,
@@ -647,4 +728,10 @@ QUERIES: dict[str, str] = {
     "streaming_sccf_refresh": STREAMING_SCCF_REFRESH,
     "replace_rolling_reports": REPLACE_ROLLING_REPORTS,
     "list_stored_reports": LIST_STORED_REPORTS,
+    "fill_rate_by_sender": FILL_RATE_BY_SENDER,
+    "missing_fill_sheets": MISSING_FILL_SHEETS,
+    "late_sheet_impact": LATE_SHEET_IMPACT,
+    "lost_sales_causes": LOST_SALES_CAUSES,
+    "stock_cover_days": STOCK_COVER_DAYS,
+    "fill_rate_drivers": FILL_RATE_DRIVERS,
 }

@@ -2,8 +2,8 @@
 
 Every function takes the session and the folder holding the input tables
 (``mail_attachments``, ``rpl_sheet_rows``, ``fill_sheet_rows``,
-``town_sku_targets``) and returns a DataFrame.  Dates default to the latest
-target month, through its last day.
+``town_sku_targets``) and returns a DataFrame.  Dates default to the report month
+of ``plans.context``, through its last day.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from supplygrid.functions import as_date, month_start, mtd_name, share
 from supplygrid.operators import flags, margins
-from supplygrid.operators.frame import contribution_frames, public
-from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, fill_measures
+from supplygrid.operators.frame import daily_cells, frames_from_cells, period_cells, public
+from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK, Kpi, cell_sums, fill_measures
 from supplygrid.operators.periods import Periods, month_periods, single_period
 from supplygrid.operators.targets import cell_targets, total_target_value, town_totals
-from supplygrid.plans.context import resolve_as_of, resolve_range, work_path
+from supplygrid.plans.context import STOCK_DAY, materialize, resolve_as_of, resolve_range, work_path
 from supplygrid.sinks.store import ReportStore
 from supplygrid.sources.facts import load_fulfilment, load_replenishment, load_targets
 from supplygrid.sources.tables import Tables
@@ -57,9 +57,10 @@ def kpi_frames(tables: Tables, kpi: Kpi, periods: Periods, month: dt.date, facts
     """Frames (with helper columns) of a KPI over the given periods of one month."""
     lo, _ = periods.fact_range()
     facts = kpi_facts(tables, kpi, min(lo, month), facts_end)
-    facts = fill_measures(facts, kpi.measures, null_fill)
-    targets = load_targets(tables, month)
-    return contribution_frames(facts, targets, kpi, periods, category_fanout)
+    cells = period_cells(daily_cells(fill_measures(facts, kpi.measures, null_fill), kpi, periods), kpi, periods)
+    if periods.daily:  # read twice: for the days that have facts, and for the frames
+        cells = materialize(cells)
+    return frames_from_cells(cells, load_targets(tables, month), kpi, periods, category_fanout)
 
 
 def matrix(spark: SparkSession, tables_dir: str, kpi: Kpi, start=None, end=None,
@@ -98,21 +99,11 @@ def ach_matrix(spark: SparkSession, tables_dir: str, start=None, end=None) -> Da
     return matrix(spark, tables_dir, ACH, start, end)
 
 
-def latest_stock_day(tables: Tables, as_of: dt.date) -> dt.date | None:
-    """Latest report day with replenishment lines visible by ``as_of`` in its month."""
-    row = rpl_facts(tables, month_start(as_of), as_of).agg(F.max("day").alias("d")).first()
-    return row["d"] if row else None
-
-
 def stock_matrix(spark: SparkSession, tables_dir: str, day=None, as_of=None) -> DataFrame:
-    """Stock per cell on one day (default: the latest report day seen by as_of); no lines, no rows."""
+    """Stock per cell on one day (default: the snapshot day), from sheets seen by as_of; no lines, no rows."""
     tables = Tables(spark, tables_dir)
-    as_of = resolve_as_of(tables, as_of)
-    d = as_date(day) if day is not None else latest_stock_day(tables, as_of)
-    if d is None:
-        d = as_of
-    periods = Periods(daily=(d, d))
-    frames = kpi_frames(tables, STOCK, periods, month_start(d), as_of)
+    d = as_date(day) if day is not None else STOCK_DAY
+    frames = kpi_frames(tables, STOCK, Periods(daily=(d, d)), month_start(d), resolve_as_of(tables, as_of))
     return typed(public(frames, STOCK, with_period=False))
 
 
@@ -153,9 +144,9 @@ def basepack_margins(spark: SparkSession, tables_dir: str, start=None, end=None)
 
 def national_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
                      excluded: Sequence[str] = margins.SPECIAL_CHANNELS) -> DataFrame:
-    """National fill rate with and without the special channel towns."""
+    """National fill rate with and without the special channel towns; one row, also without any facts."""
     frames = _one_period(spark, tables_dir, SCCF, start, end)
-    return margins.national_summary(frames, SCCF, excluded).drop("period")
+    return margins.national_summary(frames, SCCF, excluded, by=())
 
 
 # ---------------------------------------------------------------- benchmarks and flags
@@ -163,8 +154,9 @@ def national_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
 def benchmarks(tables: Tables, as_of: dt.date) -> DataFrame:
     """Month benchmarks of the four KPIs over all facts loaded for [month start, as_of]."""
     first = month_start(as_of)
-    fill = fill_facts(tables, first, as_of)
-    rpl = rpl_facts(tables, first, as_of)
+    # One row a feed, so each is read once for both of its KPIs.
+    fill = materialize(cell_sums(fill_facts(tables, first, as_of), SCCF.measures, []))
+    rpl = materialize(cell_sums(rpl_facts(tables, first, as_of), QMIX.measures + STOCK.measures, []))
     targets = load_targets(tables, first)
     return (flags.benchmark_row(fill, SCCF)
             .unionByName(flags.benchmark_row(rpl, QMIX))

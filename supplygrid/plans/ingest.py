@@ -17,6 +17,7 @@ from supplygrid.operators.kpi import SCCF, cell_sums
 from supplygrid.plans.context import resolve_month, work_path
 from supplygrid.sources import facts as src
 from supplygrid.sources import mail
+from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.tables import Tables
 
 
@@ -83,7 +84,7 @@ def load_fulfilment(spark: SparkSession, tables_dir: str, start=None, end=None,
 
 
 def load_targets(spark: SparkSession, tables_dir: str, month=None) -> DataFrame:
-    """Targets of one month (default: the latest) with upper-cased keys, repeated rows kept."""
+    """Targets of one month (default: the report month) with upper-cased keys, repeated rows kept."""
     tables = Tables(spark, tables_dir)
     return src.load_targets(tables, resolve_month(tables, month)).select(*src.TARGET_FACT_COLUMNS)
 
@@ -218,7 +219,8 @@ def resent_sheet_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("_n") >= 2)
     copies = firsts.select("file_name", F.col("_first.attachment_id").alias("first_id"),
                            F.col("_last.attachment_id").alias("last_id"))
-    lines = tables.fill_lines.select("attachment_id", normalize_key("pack_size").alias("basepack"),
+    resent = copies.select(F.explode(F.array("first_id", "last_id")).alias("attachment_id"))
+    lines = join_attachments(tables.fill_lines, resent).select("attachment_id", normalize_key("pack_size").alias("basepack"),
                                      normalize_key("local_sales_region_4").alias("town"), "cs_1")
     per_copy = lines.groupBy("attachment_id", "basepack", "town").agg(F.sum("cs_1").alias("inv"))
     first = copies.join(per_copy.withColumnRenamed("attachment_id", "first_id"), "first_id").select(

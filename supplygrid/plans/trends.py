@@ -62,10 +62,16 @@ def stock_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return _trend(spark, tables_dir, STOCK, as_of)
 
 
+def _streaks(tables: Tables, as_of: dt.date, threshold: float, days: int) -> DataFrame:
+    """Current streaks; the trend is read twice, for its latest day and for the streaks, so it is stored."""
+    return alerts.trailing_streak(materialize(month_trend(tables, SCCF, as_of)), "sccf", threshold, days)
+
+
 def trailing_streak(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.90,
                     days: int = 5) -> DataFrame:
     """Trend keys below ``threshold`` on each of the last ``days`` days up to the latest trend day."""
-    return alerts.trailing_streak(sccf_trend(spark, tables_dir, as_of), "sccf", threshold, days)
+    tables = Tables(spark, tables_dir)
+    return _streaks(tables, resolve_as_of(tables, as_of), threshold, days)
 
 
 def next_bad_dates(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 0.90,
@@ -77,8 +83,7 @@ def next_bad_dates(spark: SparkSession, tables_dir: str, as_of=None, threshold:
 
 def _streak_alerts(tables: Tables, as_of: dt.date, threshold: float, days: int, k: int,
                    town: str | None, excluded: Sequence[str]) -> DataFrame:
-    trend = month_trend(tables, SCCF, as_of)
-    streaks = alerts.trailing_streak(trend, "sccf", threshold, days)
+    streaks = _streaks(tables, as_of, threshold, days)
     return alerts.streak_alerts(streaks, load_targets(tables, month_start(as_of)), k, town, excluded)
 
 
@@ -107,7 +112,7 @@ def enrich_alerts(spark: SparkSession, tables_dir: str, as_of=None, threshold: f
     """Streak rows joined to the raw target rows of the month (repeated rows repeat)."""
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
-    streaks = alerts.trailing_streak(month_trend(tables, SCCF, as_of), "sccf", threshold, days)
+    streaks = _streaks(tables, as_of, threshold, days)
     return alerts.enrich_alerts(streaks, load_targets(tables, month_start(as_of)))
 
 
@@ -165,4 +170,4 @@ def matrix_report(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 
 def pivot_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Fill-rate trend rows per town and product with one column per day that has data."""
-    return wide.pivot_trend(sccf_trend(spark, tables_dir, as_of), SCCF)
+    return wide.pivot_trend(materialize(sccf_trend(spark, tables_dir, as_of)), SCCF)

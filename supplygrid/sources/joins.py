@@ -19,7 +19,14 @@ MAX_BROADCAST_ATTACHMENTS = 4_000_000
 
 def join_attachments(lines: DataFrame, chosen: DataFrame, how: str = "inner",
                      max_rows: int = MAX_BROADCAST_ATTACHMENTS) -> DataFrame:
-    """``lines`` joined on attachment_id to ``chosen``, broadcasting it when its size is proven small."""
-    if chosen.count() <= max_rows:
+    """``lines`` joined on attachment_id to ``chosen``, broadcasting it when its size is proven small.
+
+    An inner join also hands the range of chosen ids to the scan of ``lines``.  Ids ascend with time, so
+    loading the newest sheets skips the files and row groups of older ones.
+    """
+    n, low, high = chosen.agg(F.count("*"), F.min("attachment_id"), F.max("attachment_id")).first()
+    if n <= max_rows:
         chosen = F.broadcast(chosen)
+    if how == "inner" and n:
+        lines = lines.where(F.col("attachment_id").between(low, high))
     return lines.join(chosen, "attachment_id", how)

@@ -122,8 +122,8 @@ def test_zero_denominator_and_proposed_above_norm(spark):
     assert got["Q"] == pytest.approx(-0.5)
 
 
-def test_month_spine_follows_the_lagged_day(spark):
-    from supplygrid.operators.periods import month_spine
+def test_month_days_follow_the_lagged_day(spark):
+    from supplygrid.operators.periods import month_days
 
-    days = [r["day"] for r in month_spine(spark, dt.date(2024, 3, 1), lag_days=2).orderBy("day").collect()]
+    days = spark.range(1).select(month_days(dt.date(2024, 3, 1), lag_days=2).alias("days")).first()["days"]
     assert days[0] == dt.date(2024, 2, 1) and days[-1] == dt.date(2024, 2, 28) and len(days) == 28
