@@ -162,25 +162,24 @@ def candidate_links(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     """Links (id, root) between sets whose sketches agree, found along the chosen paths.
 
     ``sets`` has id, sketch and paths.  Buckets over BUCKET_ROWS are split by the next token of
-    the path; what the last level leaves is compared block by block, so no pair is given up.
-    Sketches join only the rows that share a bucket.
+    the path, which a row takes along; what the last level leaves is compared block by block, so no
+    pair is given up.  Sketches join only the rows that share a bucket.
     """
-    steps = sets.select("id", F.posexplode("paths").alias("at", "path")).select(
-        "id", F.floor(F.col("at") / LEVELS).alias("run"), (F.col("at") % LEVELS).alias("level"), "path")
-    found, open_ = [], None
+    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))
+    found, placed = [], sets.select("id", run.alias("run"), "paths").select(
+        "id", "run", F.slice("paths", F.col("run") * LEVELS + 1, LEVELS).alias("ahead"))
     for level in range(LEVELS):
-        placed = steps.where(F.col("level") == level).drop("level")
-        placed = placed if open_ is None else placed.join(open_, ["id", "run"])
+        placed = placed.withColumn("path", F.get("ahead", F.lit(level)))
         buckets = group_sizes(placed, ["run", "path"])
         full = buckets.where(F.col("size") > BUCKET_ROWS).select("run", "path")
         last = level == LEVELS - 1 or not full.head(1)
         small = buckets if last else buckets.where(F.col("size") <= BUCKET_ROWS)
-        dealt = blocks(placed, ["run", "path"], "id", BLOCK_ROWS, 20 * BUCKET_ROWS, small)
+        dealt = blocks(placed.drop("ahead"), ["run", "path"], "id", BLOCK_ROWS, 20 * BUCKET_ROWS, small)
         found.append(tables.stored(compare(dealt.join(sets.select("id", "sketch"), "id"), _similar_sketches(threshold))
                                  .select("id", "root").distinct()))
         if last:
             break
-        open_ = tables.stored(placed.join(full, ["run", "path"]).select("id", "run"))
+        placed = tables.stored(placed.join(full, ["run", "path"], "left_semi").drop("path"))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
