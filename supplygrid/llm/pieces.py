@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from supplygrid.llm import tables
 
 SPACE = "▁"
-REMEMBERED = 400_000  # results of one kind kept by a worker; beyond it the memory starts anew
+REMEMBERED = 300_000  # results of one kind kept by a worker; beyond it the memory starts anew
+SHORT = 64  # characters of a text whose result is worth keeping: a worker keeps about 200 MB at most
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 
 
@@ -70,9 +71,10 @@ class _Memory(dict):
 
     def __missing__(self, key):
         result = self.work(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = result
+        if len(key) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = result
         return result
 
 
@@ -209,12 +211,29 @@ def encode(text: Column | str, model_path: str) -> Column:
     compiled = _shared_transducer(model_path)
 
     @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = compiled()
+        for texts in batches:
+            yield _lists([transducer.encode(t or "") for t in texts.to_pylist()])
+
+    return run(text)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+
+
+def round_trip(text: Column | str, model_path: str) -> Column:
+    """Struct of a text's piece ``ids`` and what they decode to (``decoded``), by one worker with one memory."""
+    compiled = _shared_transducer(model_path)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = compiled()
         for texts in batches:
             ids = [transducer.encode(t or "") for t in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(map(transducer.decode, ids), pa.string())], ["ids", "decoded"])
 
     return run(text)
 
@@ -246,5 +265,5 @@ def encoded(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every document encoded to piece ids and decoded again."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = encoded(tables.read(spark, folder, "documents", "doc_id", "text"), path)
-    return docs.withColumn("decoded", decode("ids", path))
+    docs = tables.read(spark, folder, "documents", "doc_id", "text").select("doc_id", round_trip("text", path).alias("both"))
+    return docs.select("doc_id", "both.ids", F.size("both.ids").alias("n_pieces"), "both.decoded")
