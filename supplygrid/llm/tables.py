@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.plans.context import work_path
 
+_made: list[str] = []  # folders of this process's stored tables
+
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The given columns of ``<folder>/<table>.parquet``."""
@@ -16,10 +21,32 @@ def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFra
 def stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read again, few of them in few partitions."""
     path = work_path(df.sparkSession, "stored")
+    _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def deleted_after(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that ``stored`` makes within the block, once their results are written elsewhere."""
+    before = len(_made)
+    try:
+        yield
+    finally:
+        for path in _made[before:]:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+        del _made[before:]
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores before it, so that ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_bucket(doc_id: str = "doc_id", n: int = 10):
     """A stable share of documents: crc32 of the id's decimal text, modulo ``n`` (null id: 0)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % n, F.lit(0))

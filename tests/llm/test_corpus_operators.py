@@ -48,10 +48,28 @@ def test_corpus_keeps_one_row_of_each_group(spark):
     first, second = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
     rows = [(5, first), (5, first), (3, first + " end"), (7, first), (7, second), (8, None), (8, None), (9, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert corpus_pipeline.one_of_each(spark, df.withColumn("row", F.lit("x")), "").where("row = 'x'").count() == 4
     kept = corpus_pipeline.one_of_each(spark, df, "").collect()
     assert sorted(map(tuple, kept), key=str) == [(3, first + " end"), (7, second), (8, None), (9, "")]
 
 
+def test_corpus_drops_noise_of_any_length(spark):
+    """Noise goes, also where few texts are labelled, and a labelled noise text doesn't save it (made-up words)."""
+    rnd = random.Random(9)
+    words = {lang: ["".join(rnd.choice(letters) for _ in range(rnd.randint(2, 8))) for _ in range(80)]
+             for lang, letters in (("aa", "aeioulmnrst"), ("bb", "aeoudgkvzhj"))}
+    rows = [(i, " ".join(rnd.choice(words[lang]) for _ in range(rnd.choice([8, 40, 300]))), lang)
+            for i, lang in enumerate(["aa", "bb"] * 300)]
+    noise = [(1000 + i, " ".join("".join(rnd.choice("qwxyfpbç") for _ in range(6)) for _ in range(n)), None)
+             for i, n in enumerate([8, 40, 3000] * 5)]
+    odd = [(2000, "wyqx pfçb qqyw", "aa"), (2001, None, "aa"), (2002, "12 3", "bb"), (2003, "", None)]
+    schema = "doc_id long, text string, lang string"
+    kept = {r[0] for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows + noise + odd, schema), "").collect()}
+    assert kept - {2000} == {r[0] for r in rows}
+    unlabelled = spark.createDataFrame([(i, t, None) for i, t, _ in (rows + odd)[-10:]], schema)
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 7
+
+
 def test_pairs_at_the_threshold_meet_in_the_deepest_buckets():
     draw, missed = np.random.default_rng(8), 0
     runs = shingle_join.runs_needed(0.8)
