@@ -7,30 +7,49 @@ encoded to piece ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.llm import language_id, pieces, secret_scan, shingle_join, source_mix, tables
 from supplygrid.plans.context import work_path
 
-HELD_OUT = 1000  # labelled texts that set a least score; a clean text is below them all once in so many
+ENOUGH = 100  # recognised texts of a length that set its least score
+LOW = 0.01  # share of those that may lie below the reference score
+LENIENT = 3  # the least score is so many times below the reference
+
+
+def length_class(text: str) -> Column:
+    """Texts by powers of 4 of their characters: shorter ones score lower."""
+    return F.floor(F.log(4.0, F.char_length(text))).cast("int")
+
+
+def least_score(recognised: DataFrame) -> Column:
+    """The score that a document needs by its length, from ``recognised`` (length, score) texts.
+
+    A reference is the score that nearly all recognised texts of a length reach, so a few odd ones don't
+    move it.  Lengths with few such texts take the most lenient of the others, or that of all
+    texts together.  Without any, nothing is needed.
+    """
+    low = F.percentile_approx("score", LOW, 10_000) / LENIENT
+    found = recognised.groupBy("length").agg(F.count("*").alias("n"), low.alias("least")).collect()  # a row for each power of 4
+    known = {r["length"]: r["least"] for r in found if r["n"] >= ENOUGH}
+    other = min(known.values()) if known else recognised.agg(low).first()[0] or 0.0
+    return F.coalesce(*[F.when(length_class("text") == n, F.lit(least)) for n, least in known.items()], F.lit(other))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters that are as near to a language as labelled ones of similar length.
+    """Documents with letters that are about as near to a language as texts known to be in one.
 
-    Short texts score lower, so each length (by powers of 4) has its own least score: the lowest of
-    its labelled documents, a third of which the profiles haven't seen.  Lengths with few of those,
-    and tables without labels, keep every document with letters.
+    Profiles are learned from two thirds of the labelled documents.  The others, where they are recognised
+    rightly, show what real texts score.  Texts of under four characters say too little to be rejected.
+    Tables without labels keep every document with letters.
     """
     held_out = tables.text_bucket(n=3) == 1
     found = language_id.identify("text", language_id.learn_profiles(docs.where(~held_out)))
-    scored = tables.stored(docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_score", found["score"])
-                           .withColumn("_length", F.floor(F.log(4.0, F.char_length("text")))))
-    least = (scored.where("lang IS NOT NULL").groupBy("_length")
-             .agg(F.min("_score").alias("_least"), F.count_if(held_out).alias("_n")).where(F.col("_n") >= HELD_OUT))
-    return (scored.join(F.broadcast(least), "_length", "left")
-            .where("_least IS NULL OR _score >= _least").select(docs.columns))
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    tried = lettered.where(held_out & F.col("lang").isNotNull()).select("lang", length_class("text").alias("length"), found.alias("found"))
+    least = least_score(tables.stored(tried.where("found.lang = lang").select("length", "found.score")))
+    return lettered.where((length_class("text") == 0) | (found["score"] >= least))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,17 +58,20 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Rows are told apart by doc_id and text: two texts under one doc_id are compared each for itself,
     and of rows that repeat both one stays.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    alike = tables.stored(shingle_join.near_duplicates(rows, doc_id="_row").where("n_links > 0").select("_row", "component_id"))
-    first = (rows.select("_row", "doc_id").join(alike, "_row").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
-    others = alike.select("_row").join(first, "_row", "left_anti")
-    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    row = tables.unused(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    alike = tables.stored(shingle_join.near_duplicates(rows, doc_id=row).where("n_links > 0").select(row, "component_id"))
+    first = (rows.select(row, "doc_id").join(alike, row).groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", row)).alias("first")).select(f"first.{row}"))
+    others = alike.select(row).join(first, row, "left_anti")
+    return rows.join(others, row, "left_anti").dropDuplicates([row]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each credential."""
     clean = docs.withColumn("text", secret_scan.redact("text", secret_scan.learn_models(docs)))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -76,6 +98,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder, each written as Parquet and read again."""
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), work_path(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{i}")
+        with tables.deleted_after(spark):
+            stage(spark, docs, folder).write.parquet(f"{out}/{i}")
         docs = spark.read.parquet(f"{out}/{i}")
     return docs
