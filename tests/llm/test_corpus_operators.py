@@ -59,13 +59,13 @@ def test_corpus_drops_noise_of_any_length(spark):
     words = {lang: ["".join(rnd.choice(letters) for _ in range(rnd.randint(2, 8))) for _ in range(80)]
              for lang, letters in (("aa", "aeioulmnrst"), ("bb", "aeoudgkvzhj"))}
     rows = [(i, " ".join(rnd.choice(words[lang]) for _ in range(rnd.choice([8, 40, 300]))), lang)
-            for i, lang in enumerate(["aa", "bb"] * 300)]
-    noise = [(1000 + i, " ".join("".join(rnd.choice("qwxyfpbç") for _ in range(6)) for _ in range(n)), None)
+            for i, lang in enumerate(["aa", "bb"] * 600)]
+    noise = [(5000 + i, " ".join("".join(rnd.choice("qwxyfpbç") for _ in range(6)) for _ in range(n)), None)
              for i, n in enumerate([8, 40, 3000] * 5)]
-    odd = [(2000, "wyqx pfçb qqyw", "aa"), (2001, None, "aa"), (2002, "12 3", "bb"), (2003, "", None)]
+    odd = [(7000, "wyqx pfçb qqyw", "aa"), (7001, None, "aa"), (7002, "12 3", "bb"), (7003, "", None)]
     schema = "doc_id long, text string, lang string"
     kept = {r[0] for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows + noise + odd, schema), "").collect()}
-    assert kept - {2000} == {r[0] for r in rows}
+    assert kept - {7000} == {r[0] for r in rows}
     unlabelled = spark.createDataFrame([(i, t, None) for i, t, _ in (rows + odd)[-10:]], schema)
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 7
 
