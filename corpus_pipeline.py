@@ -15,7 +15,7 @@ from supplygrid.plans.context import work_path
 
 ENOUGH = 100  # recognised texts of a length that set its least score
 LOW = 0.01  # share of those that may lie below the reference score
-LENIENT = 3  # the least score is so many times below the reference
+LENIENT = 4  # the least score is so many times below the reference
 
 
 def length_class(text: str) -> Column:
@@ -27,14 +27,25 @@ def least_score(recognised: DataFrame) -> Column:
     """The score that a document needs by its length, from ``recognised`` (length, score) texts.
 
     A reference is the score that nearly all recognised texts of a length reach, so a few odd ones don't
-    move it.  Lengths with few such texts take the most lenient of the others, or that of all
-    texts together.  Without any, nothing is needed.
+    move it.  Where no length has enough of them, all together stand for the most common length.
+    Other lengths follow the nearest longer one, halved for each step down, since a text's score falls
+    about so with a quarter of its letters; beyond the longest it stays.  Without any recognised texts
+    nothing is needed.
     """
     low = F.percentile_approx("score", LOW, 10_000) / LENIENT
     found = recognised.groupBy("length").agg(F.count("*").alias("n"), low.alias("least")).collect()  # a row for each power of 4
     known = {r["length"]: r["least"] for r in found if r["n"] >= ENOUGH}
-    other = min(known.values()) if known else recognised.agg(low).first()[0] or 0.0
-    return F.coalesce(*[F.when(length_class("text") == n, F.lit(least)) for n, least in known.items()], F.lit(other))
+    if found and not known:
+        known = {max(found, key=lambda r: r["n"])["length"]: recognised.agg(low).first()[0]}
+
+    def least(length: int) -> float:
+        longer = min((n for n in known if n >= length), default=None)
+        return known[longer] / 2 ** (longer - length) if longer is not None else known[max(known)]
+
+    if not known:
+        return F.lit(0.0)
+    longest = max(known)
+    return F.get(F.array(*[F.lit(least(n)) for n in range(longest + 1)]), F.least(length_class("text"), F.lit(longest)))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
