@@ -219,6 +219,40 @@ def refresh_daily_store(spark: SparkSession, tables_dir: str, as_of=None, store:
     return frames.where(F.length("period") == len("yyyy-MM-dd"))
 
 
+def restate_daily_reports(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Cells of stored daily fill reports that later mail made wrong, after replacing those days.
+
+    Each row has the stored and the new quantities; rows on one side only are 'removed' or 'added'.  Changed
+    days get new frames, margins and national lines, all visible at once; other days stay as they are, and a
+    day whose lines are gone reads as empty.
+    """
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables, as_of)
+    month = month_start(as_of)
+    rs = backfill_daily_store(spark, tables_dir, as_of, store)
+    keys = ["period", "basepack", "town"]
+    old = stored_frames(rs, SCCF, month).where(F.length("period") == len("yyyy-MM-dd"))
+
+    periods, targets = month_periods(as_of, daily=True, rolling=False), load_targets(tables, month)
+    daily = materialize(daily_cells(kpi_facts(tables, SCCF, month, as_of), SCCF))
+    frames = frames_from_cells(period_cells(daily, SCCF, periods), targets, SCCF, periods)
+    frames = materialize(flags.flag_below(frames, SCCF, flags.benchmark_row(daily, SCCF, targets)))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return typed(rows).select(*keys, F.col("ord_qty").alias(f"{name}_ord"), F.col("inv_qty").alias(f"{name}_inv"),
+                                  F.lit(True).alias(f"is_{name}"))
+
+    both = side(old, "old").join(side(frames.select(*frame_columns(SCCF)), "new"), keys, "full")
+    change = (F.when(F.col("is_old").isNull(), "added").when(F.col("is_new").isNull(), "removed")
+              .when(~(F.col("old_ord").eqNullSafe(F.col("new_ord")) & F.col("old_inv").eqNullSafe(F.col("new_inv"))), "changed"))
+    changes = materialize(both.withColumn("change", change).where("change is not null")
+                          .select(*keys, "change", "old_ord", "new_ord", "old_inv", "new_inv"))
+    days = [r["period"] for r in changes.select("period").distinct().collect()]
+    if days:
+        rs.publish(*report_outputs(frames.where(F.col("period").isin(days)), SCCF, days))
+    return changes
+
+
 def replace_rolling_reports(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Month-to-date and ten-day fill frames after the month's daily runs.
 

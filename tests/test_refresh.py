@@ -196,6 +196,42 @@ def test_streaming_refresh_survives_restart(spark, data_root, tmp_path):
     assert normalized(state.trend().collect()) == normalized(trends.sccf_trend(spark, folder).collect())
 
 
+def test_a_batch_rewrites_only_its_days(spark, folders, tmp_path):
+    """Lines may come before their mail; a resent copy, a repeated batch and a new day touch what they must."""
+    _, after, _ = folders
+    state = refresh.FillRefresh(spark, Tables(spark, after), dt.date(2024, 6, 30), str(tmp_path / "work"))
+    mail = spark.read.parquet(f"{after}/mail_attachments.parquet").withColumn("_feed", F.lit("mail"))
+    lines = spark.read.parquet(f"{after}/fill_sheet_rows.parquet").withColumn("_feed", F.lit("fill"))
+
+    def send(batch_id, ids, *parts):
+        rows = [part.where(F.col("attachment_id").isin(ids)) for part in parts]
+        batch = rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1], allowMissingColumns=True)
+        state.process(mail.limit(0).unionByName(lines.limit(0), allowMissingColumns=True).unionByName(batch, allowMissingColumns=True), batch_id)
+        return {(r["kind"], r["period"]): r["at"] for r in state.store.current().collect()}
+
+    send(0, [1, 2], lines)
+    assert state.trend().count() == 0
+    first = send(1, [1, 2, 3], mail)
+    assert first == send(1, [1, 2, 3], mail)  # repeated after a stop
+    resent = send(2, [4], mail, lines)
+    kept = {key for key, at in resent.items() if at == first[key]}
+    assert kept == {(kind, "2024-06-04") for kind in ("sheets", "lines", "cells")} | {("frames", "2024-06-TDP2"), ("frames", "2024-06-TDP3")}
+    expected = frames.sccf_period_reports(spark, after).where(F.length("period") != 10)
+    assert normalized(state.frames().collect()) == normalized(expected.collect())
+
+
+def test_restated_days_equal_all_mail(spark, folders):
+    _, after, store = folders
+    changes = jobs.restate_daily_reports(spark, after, store=store).collect()
+    assert [(r["period"], r["town"], r["change"], r["old_inv"], r["new_inv"]) for r in changes] == [
+        ("2024-06-03", "ALPHA", "changed", Decimal(9), Decimal(2))]
+    rs, daily = ReportStore(spark, store), F.length("period") == 10
+    columns = frames.sccf_period_reports(spark, after).where(daily)
+    assert normalized(rs.read("sccf", "frames").where(daily).select(columns.columns).collect()) == normalized(columns.collect())
+    assert rs.read("sccf", "national").where("period = '2024-06-03'").first()["national_sccf"] == 0.35
+    assert jobs.restate_daily_reports(spark, after, store=store).count() == 0
+
+
 def test_one_plan_backfill_equals_daily_reruns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     days = [dt.date(2024, 6, d) for d in range(1, 31)]
