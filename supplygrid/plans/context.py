@@ -21,6 +21,7 @@ from supplygrid.sources.tables import Tables
 
 REPORT_MONTH = dt.date(2024, 6, 1)
 STOCK_DAY = dt.date(2024, 6, 29)  # of the stock snapshot
+OUTLOOK_DAY = dt.date(2024, 6, 20)  # of the month-end outlook
 
 
 def resolve_month(tables: Tables, month: dt.date | str | None) -> dt.date:

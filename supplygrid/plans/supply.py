@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplygrid.functions import is_blank, month_start, safe_ratio, strip_spaces
+from supplygrid.functions import as_date, is_blank, month_end, month_start, safe_ratio, strip_spaces
 from supplygrid.operators.kpi import SCCF, cell_sums
-from supplygrid.plans.context import resolve_as_of
+from supplygrid.operators.targets import cell_targets
+from supplygrid.plans.context import OUTLOOK_DAY, materialize, resolve_as_of
 from supplygrid.plans.frames import rpl_facts
 from supplygrid.sources.facts import load_fulfilment, load_replenishment, load_targets
+from supplygrid.sources.mail import select_fulfilment
 from supplygrid.sources.tables import Tables
 
 QTY = "decimal(28,2)"
@@ -104,3 +108,38 @@ def fill_rate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = F.expr("if(o0 = 0, 0D, (o1 / all1 - o0 / all0) * (try_divide(i0, o0) - rate))")
     return (beside(cells, CELL).join(totals, "month").select("month", *CELL, change.alias("change"), mix.alias("mix_effect"))
             .withColumn("rate_effect", F.col("change") - F.col("mix_effect")))
+
+
+HISTORY_DAYS = 40  # days of the current month that a cell's history weighs as much as
+
+
+def month_end_outlook(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Invoiced cases to expect by the end of as_of's month for every cell with a target, from mail up to as_of.
+
+    What is missing is a daily rate times the days not covered yet.  The rate is the cell's own of this
+    month, drawn towards that of its history at this month's national pace, since few days say
+    little about a small cell.  Days are covered as far as their usual number of sheets has come, so
+    sheets that are late count as still to come.
+    """
+    end = as_date(as_of) if as_of is not None else OUTLOOK_DAY
+    first, last = month_start(end), month_end(end)
+    tables = Tables(spark, tables_dir, sent_before=dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    now, past = F.col("day").between(F.lit(first), F.lit(end)), F.col("day") < F.lit(first)
+
+    sheets = select_fulfilment(tables.mail).withColumnRenamed("file_day", "day")
+    sent, usual, start = sheets.agg(F.count_if(now), F.count_if(past), F.min("day")).first()
+    days_before = (first - start).days if usual else 0
+    covered = min(sent * days_before / usual, last.day) if usual else end.day
+
+    facts = load_fulfilment(tables).groupBy(*CELL).agg(
+        F.sum(F.when(now, F.col("inv_qty"))).alias("inv"), F.sum(F.when(past, F.col("inv_qty"))).alias("before"))
+    facts = materialize(facts)
+    pace = safe_ratio(F.sum("inv"), F.sum("before"))  # this month's cases for each one of the history
+    pace = F.coalesce(facts.agg(pace).scalar(), F.lit(0.0))
+    own, history = (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("inv", "before"))
+    # History at this month's pace is what an average month to date would hold, over the days covered.
+    rate = (own + HISTORY_DAYS * history * pace / max(covered, 1)) / (covered + HISTORY_DAYS)
+    targets = cell_targets(load_targets(tables, first))
+    return targets.join(facts, CELL, "left").select(
+        *CELL, F.col("tgt_cs").cast(QTY).alias("tgt_cs"), F.coalesce("inv", F.lit(0)).cast(QTY).alias("inv_to_date"),
+        (own + rate * (last.day - covered)).alias("expected_inv"))

@@ -8,10 +8,13 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from supplygrid.functions import month_end
 from supplygrid.plans import supply
+from supplygrid.sources.facts import load_fulfilment
 from supplygrid.sources.joins import join_attachments
-from supplygrid.sources.tables import MissingColumnError, conform
+from supplygrid.sources.tables import MissingColumnError, Tables, conform
 
 
 def test_transfers_meet_all_needs_that_stock_allows(spark, monkeypatch):
@@ -39,6 +42,19 @@ def test_transfers_meet_all_needs_that_stock_allows(spark, monkeypatch):
         assert not plan[product] or len(plan[product]) < len(gives) + len(gets)
 
 
+@pytest.mark.parametrize("end", [dt.date(2024, 4, 20), dt.date(2024, 6, 20)])
+def test_outlook_beats_the_month_so_far(spark, sf001, end):
+    rows = {(r["basepack"], r["town"]): r for r in supply.month_end_outlook(spark, sf001, end).collect()}
+    facts = load_fulfilment(Tables(spark, sf001), end.replace(day=1), month_end(end))
+    actual = {(r["basepack"], r["town"]): float(r["q"] or 0) for r in facts.groupBy("basepack", "town").agg(F.sum("inv_qty").alias("q")).collect()}
+
+    def error(guess) -> float:
+        return sum((guess(r) - actual.get(cell, 0.0)) ** 2 for cell, r in rows.items())
+
+    so_far = error(lambda r: float(r["inv_to_date"]) * month_end(end).day / end.day)
+    assert rows and error(lambda r: r["expected_inv"]) <= 0.9 * so_far
+
+
 def test_scan_gets_the_range_of_chosen_sheets(spark, tmp_path):
     spark.range(1000).withColumnRenamed("id", "attachment_id").write.parquet(f"{tmp_path}/lines")
     lines, chosen = spark.read.parquet(f"{tmp_path}/lines"), spark.createDataFrame([(7,), (9,), (None,)], "attachment_id long")
