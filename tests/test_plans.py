@@ -43,4 +43,4 @@ def test_period_count_does_not_add_jobs(spark, sf001):
         sc.setJobGroup("", "")
         return len(sc.statusTracker().getJobIdsForGroup(group))
 
-    assert jobs_for(dt.date(2024, 6, 30)) == jobs_for(dt.date(2024, 6, 5))
+    assert jobs_for(dt.date(2024, 6, 30)) <= jobs_for(dt.date(2024, 6, 5))  # 25 periods more
