@@ -7,14 +7,14 @@ that keeps every document's expected copies, until one of the two is a whole num
 words taken stay the same through every step, and a source misses its target only by what its
 last open document is short of.
 
-The pairing runs as a reduction tree: a source's documents are dealt at random to groups of
-bounded size, each of which settles all but one; what stays open meets in ever fewer groups
-until one open document is left for each source.
+A document that is large for its source is settled first, each against all smaller ones as if they were
+one document, so that what stays open at the end is small.  The others' pairing runs as a reduction
+tree: a source's documents are dealt at random to groups of bounded size, each of which settles all but
+one; what stays open meets in ever fewer groups until one open document is left for each source.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +25,7 @@ from supplygrid.plans.context import materialize
 
 GROUP_ROWS = 2000  # documents that meet in one group of the first level
 FAN_IN = 64  # groups that a group of the next level takes up
+LARGE = 1 / 500  # share of its source's words from which a document is settled first: at most 500 a source
 MOST_COPIES = 3.0
 WEIGHTS = (5.0, 2.0, 1.0)
 _OPEN = "source string, size double, chance double, seed long"
@@ -84,6 +85,38 @@ def settle(size: np.ndarray, chance: np.ndarray, draw: np.random.Generator, last
     return np.array(chances)
 
 
+def settle_large(size: np.ndarray, chance: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Chances after settling each document in turn against all that follow it, whose chances move together.
+
+    Each step ends with a whole number for that document or for one that follows it.  Every expected
+    number of copies and the total of words stay.  A document stays open only if all that follow it
+    are settled by then.
+    """
+    chance = chance.astype(float)
+    for i in range(len(size) - 1):
+        while 0 < chance[i] < 1:
+            open_ = i + 1 + np.flatnonzero((chance[i + 1:] > 0) & (chance[i + 1:] < 1))
+            if not len(open_):
+                break
+            own, rest = chance[i], chance[open_]
+            pace = rest * (1 - rest)  # how fast the others move, in either direction
+            words = float(size[open_] @ pace)
+            up = min(size[i] * (1 - own), words * (rest / pace).min())  # words that may come to i
+            down = min(size[i] * own, words * ((1 - rest) / pace).min())
+            moved = up if draw.random() * (up + down) < down else -down
+            chance[i], chance[open_] = own + moved / size[i], rest - pace * moved / words
+            chance = np.where(np.abs(chance - chance.round()) < 1e-9, chance.round(), chance)
+    return chance
+
+
+def _settle_large_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """Large documents of a source from large to small, then the one row that stands for all others."""
+    rows = rows.sort_values(["others", "size", "seed"], ascending=[True, False, True], kind="stable", ignore_index=True)
+    draw = np.random.default_rng(int(np.bitwise_xor.reduce(rows["seed"].to_numpy())) & (2 ** 63 - 1))
+    rows["chance"] = settle_large(rows["size"].to_numpy(), rows["chance"].to_numpy(), draw)
+    return rows
+
+
 def _settle_group(last: bool):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "seed"], ascending=[False, True], kind="stable", ignore_index=True)
@@ -111,10 +144,20 @@ def copies(docs: DataFrame, text: str = "text", source: str = "source", doc_id:
         "doc_id", sized["source"], "size", "seed", "n_rows", "n_docs", "source_size", "target",
         F.least(F.lit(MOST_COPIES), F.col("target") / F.greatest("source_size", F.lit(1))).alias("rate"))
     groups = -(-(targets.agg(F.max("n_docs")).first()[0] or 1) // GROUP_ROWS)  # of the largest source
+    part = F.pmod(F.xxhash64("seed"), F.ceil(F.col("n_docs") / GROUP_ROWS))
     open_ = rated.where("size > 0 and rate > floor(rate)").select(
         "source", (F.col("size") * F.col("n_rows")).cast("double").alias("size"),
-        (F.col("rate") - F.floor("rate")).alias("chance"), "seed",
-        F.pmod(F.xxhash64("seed"), F.ceil(F.col("n_docs") / GROUP_ROWS)).alias("part"))
+        (F.col("rate") - F.floor("rate")).alias("chance"), "seed", part.alias("part"),
+        (F.col("size") * F.col("n_rows") >= LARGE * F.col("source_size")).alias("large"))
+    others = open_.where("not large").groupBy("source").agg(F.sum("size").alias("size"), F.first("chance").alias("chance"))
+    first = materialize(open_.where("large").select("source", "size", "chance", "seed", F.lit(False).alias("others"))
+                        .union(others.select("source", "size", "chance", F.lit(0).cast("long"), F.lit(True)))
+                        .groupBy("source").applyInPandas(_settle_large_group, f"{_OPEN}, others boolean"))
+    left = first.where("others").select(F.col("source").alias("of"), F.col("chance").alias("now"))
+    open_ = (open_.where("not large").join(F.broadcast(left) if few else left, F.col("source").eqNullSafe(F.col("of")))
+             .select("source", "size", F.col("now").alias("chance"), "seed", "part")
+             .union(first.where("not others").select("source", "size", "chance", "seed", F.lit(0).cast("long")))
+             .where("chance > 0"))
     settled = []
     while True:
         last = groups == 1
@@ -135,11 +178,11 @@ def copies(docs: DataFrame, text: str = "text", source: str = "source", doc_id:
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """The mixed corpus: rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    seed, times, id_, copy = (tables.unused(docs, c) for c in ("mix_seed", "mix_times", "mix_id", "mix_copy"))
     taken = copies(docs, text, source, doc_id).where("copies > 0").select(
-        F.col("seed").alias("_mix_seed"), F.col("copies").alias("_mix_copies"))
-    return (docs.join(taken, F.xxhash64(doc_id, source, text) == F.col("_mix_seed"))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+        F.col("seed").alias(seed), F.col("copies").alias(times), F.col("doc_id").alias(id_))
+    same = (F.xxhash64(doc_id, source, text) == F.col(seed)) & F.col(doc_id).eqNullSafe(F.col(id_))
+    return docs.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*[docs[c] for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,17 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert source_mix.copies(df.limit(0)).count() == 0
 
 
+def test_mix_settles_large_documents_first(spark):
+    rows = [(i, "w " * (400 if i % 75 == 0 else 3 + i % 7), "ab"[i % 2], i, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_seed long, copies long")
+    taken = source_mix.copies(df).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) <= 10 for r in taken.collect())
+    assert source_mix.mix(df).columns == df.columns
+    size, chance = np.array([900, 50, 50, 20, 7]), np.array([0.3, 0.3, 0.6, 0.5, 0.5])
+    runs = np.array([source_mix.settle_large(size, chance, np.random.default_rng(i)) for i in range(4000)])
+    assert np.allclose(runs @ size, chance @ size) and np.abs(runs.mean(axis=0) - chance).max() < 0.04
+
+
 def test_events_fold_into_final_messages(spark):
     log = [(1, 1, 0, "delta", "user", "Hel"), (1, 2, 0, "delta", None, "lo </turn> \\s"), (1, 3, 1, "delta", "assistant", "bad"),
            (1, 4, 2, "delta", "user", "thanks"), (1, 5, 1, "regenerate", "assistant", "go"), (1, 6, 1, "delta", None, "od"),
