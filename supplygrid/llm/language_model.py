@@ -1,15 +1,16 @@
 """Scoring documents with a small gated recurrent language model trained on the corpus itself.
 
-The chance of a word is factored by classes: P(word | before) = P(class | before) * P(word | class).
-The most frequent words are classes of their own; all others are classed by how they end, which
-says much about their language and role.  Within a class, words keep their share of the
-corpus counts, and 0.1 is added to every count, an unseen word's included.  A gated recurrent
-network in numpy predicts the classes.  It reads documents in windows, learns by
+The chance of a word is factored by classes: P(word | before) = P(class | before) * P(word | class, before).
+The most frequent words form classes by rank, and the network also chooses the word within such a class.
+All others are classed by how they end, which says much about their language and role; within these
+classes words keep their share of the corpus counts, and 0.1 is added to every count, an unseen word's
+included.  The gated recurrent network, in numpy, reads documents in windows, learns by
 backpropagation that stops at a window's start, and carries its state on to the next, so a score is the
 log-likelihood of the complete document.
 
-Training passes once over all training documents: every task trains on its share from common
-weights, and the average of their results is the start of the next round.  Word counts stay in
+Texts are split into words twice: to count them, and to store each document as numbers, which training
+and scoring read.  Training passes once over all training documents: every task trains on its share from
+common weights, and the average of their results is the start of the next round.  Word counts stay in
 a table.  Tasks know the frequent words, a bounded number; a join looks up the others.
 """
 
@@ -30,7 +31,9 @@ from supplygrid.plans.context import materialize
 
 END = b""  # the token that closes a document; no word is empty
 ADDED = 0.1
-HEAD, ENDINGS, STATE = 64, 64, 16  # classes of one word, classes of endings, size of the state
+GROUPS, MEMBERS, ENDINGS = 16, 32, 48  # classes of frequent words, words in each, classes of endings
+HEAD = GROUPS * MEMBERS  # words that the network knows; a token's kind is its rank, or HEAD + its ending's class
+STATE = 16
 WINDOW, STREAMS = 16, 512  # steps learned at once, documents read side by side
 RATE = 0.08
 VOCABULARY = 200_000  # most words that tasks keep in memory
@@ -44,58 +47,93 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def ending_class(word: bytes) -> int:
+def ending_kind(word: bytes) -> int:
     return HEAD + zlib.crc32(word.rstrip(b".,;:!?|")[-3:]) % ENDINGS
 
 
+def _log_softmax(score: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each column's target; ``score`` becomes the probabilities."""
+    score -= score.max(axis=0)
+    chosen = score[target, np.arange(len(target))]
+    np.exp(score, out=score)
+    total = score.sum(axis=0)
+    score /= total
+    return chosen - np.log(total)
+
+
 class Network:
-    """A gated recurrent network from classes to the next class; its weights are one flat vector."""
+    """A gated recurrent network from kinds of tokens to the next one's; its weights are one flat vector."""
 
     def __init__(self, weights: np.ndarray | None = None):
-        n, h = HEAD + ENDINGS, STATE
-        shapes = [(n, 3 * h), (h, 3 * h), (h, n), (n,)]
+        h, classes = STATE, GROUPS + ENDINGS
+        shapes = [(HEAD + ENDINGS, 3 * h), (h, 3 * h), (classes, h), (classes, 1), (GROUPS, MEMBERS, h), (GROUPS, MEMBERS, 1)]
         sizes = [int(np.prod(s)) for s in shapes]
         if weights is None:
             weights = np.random.default_rng(1).normal(0, 0.2, sum(sizes))
         self.flat = weights.astype(np.float32)
         self.grown = np.full(len(self.flat), 1e-6, dtype=np.float32)
         self.of = lambda flat: [p.reshape(s) for p, s in zip(np.split(flat, np.cumsum(sizes)[:-1]), shapes)]
-        self.embed, self.recur, self.out, self.bias = self.of(self.flat)
+        self.embed, self.recur, self.out, self.bias, self.word_out, self.word_bias = self.of(self.flat)
+
+    @classmethod
+    def from_counts(cls, mass: np.ndarray) -> Network:
+        """A new network that starts from the training counts of each kind."""
+        network, mass = cls(), np.maximum(mass, 1e-3)
+        groups = mass[:HEAD].reshape(GROUPS, MEMBERS)
+        network.bias[:, 0] = np.log(np.concatenate([groups.sum(axis=1), mass[HEAD:]]) / mass.sum())
+        network.word_bias[:, :, 0] = np.log(groups / groups.sum(axis=1, keepdims=True))
+        return network
 
     def window(self, x: np.ndarray, y: np.ndarray, first: np.ndarray, valid: np.ndarray, state: np.ndarray,
                learn: bool) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of each target, and the state after the window (all steps x streams)."""
         h, steps, width = STATE, *x.shape
         before, gates, new, states = [], [], [], np.empty((steps, width, h), dtype=np.float32)
+        given, opened = self.embed[x], first.any(axis=1)
         for t in range(steps):
-            state = state * ~first[t][:, None]
-            given = self.embed[x[t]]
-            gate = 1 / (1 + np.exp(-(given[:, :2 * h] + state @ self.recur[:, :2 * h])))
-            fresh = np.tanh(given[:, 2 * h:] + (gate[:, h:] * state) @ self.recur[:, 2 * h:])
+            if opened[t]:
+                state = state * ~first[t][:, None]
+            gate = 1 / (1 + np.exp(-(given[t, :, :2 * h] + state @ self.recur[:, :2 * h])))
+            fresh = np.tanh(given[t, :, 2 * h:] + (gate[:, h:] * state) @ self.recur[:, 2 * h:])
             before.append(state), gates.append(gate), new.append(fresh)
             state = states[t] = fresh + gate[:, :h] * (state - fresh)
         flat, target = states.reshape(-1, h), y.ravel()
-        score = flat @ self.out + self.bias
-        score -= score.max(axis=1, keepdims=True)
-        at = np.arange(len(target))
-        chosen = score[at, target]
-        np.exp(score, out=score)
-        total = score.sum(axis=1)
-        found = (chosen - np.log(total)).reshape(steps, width)
-        if learn and valid.any():
-            score /= total[:, None]
-            score[at, target] -= 1
-            score *= (valid.ravel() / valid.sum())[:, None]
-            self._learn(x, first, before, gates, new, flat, score)
-        return found, state
+        kind = np.where(target < HEAD, target // MEMBERS, target - (HEAD - GROUPS))
+        score = self.out @ flat.T + self.bias
+        found = _log_softmax(score, kind)
+
+        listed = np.flatnonzero(target < HEAD)
+        listed = listed[np.argsort(kind[listed], kind="stable")]  # tokens of one class side by side
+        ends = np.searchsorted(kind[listed], np.arange(GROUPS + 1)).tolist()
+        spans = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        inner, within = flat[listed].T, np.empty((MEMBERS, len(listed)), dtype=np.float32)
+        for g, span in spans:
+            within[:, span] = self.word_out[g] @ inner[:, span] + self.word_bias[g]
+        member = target[listed] % MEMBERS
+        found[listed] += _log_softmax(within, member)
 
-    def _learn(self, x, first, before, gates, new, flat, error) -> None:
+        if learn and valid.any():
+            share = (valid.ravel() / valid.sum()).astype(np.float32)
+            score[kind, np.arange(len(kind))] -= 1
+            score *= share
+            within[member, np.arange(len(member))] -= 1
+            within *= share[listed]
+            slope = np.zeros_like(self.flat)
+            _, _, out, bias, word_out, word_bias = self.of(slope)
+            out += score @ flat
+            bias += score.sum(axis=1, keepdims=True)
+            from_out, from_word = score.T @ self.out, np.empty((len(listed), h), dtype=np.float32)
+            for g, span in spans:
+                word_out[g] = within[:, span] @ inner[:, span].T
+                word_bias[g] = within[:, span].sum(axis=1, keepdims=True)
+                from_word[span] = within[:, span].T @ self.word_out[g]
+            from_out[listed] += from_word
+            self._learn(x, first, before, gates, new, from_out.reshape(steps, width, h), slope)
+        return found.reshape(steps, width), state
+
+    def _learn(self, x, first, before, gates, new, from_out, slope) -> None:
         h, (steps, width) = STATE, x.shape
-        slope = np.zeros_like(self.flat)
-        embed, recur, out, bias = self.of(slope)
-        out += flat.T @ error
-        bias += error.sum(axis=0)
-        from_out = (error @ self.out.T).reshape(steps, width, h)
+        embed, recur = self.of(slope)[:2]
         inputs, later = np.empty((steps, width, 3 * h), dtype=np.float32), 0
         for t in reversed(range(steps)):
             d, gate, fresh, state = from_out[t] + later, gates[t], new[t], before[t]
@@ -115,7 +153,7 @@ class Network:
         self.flat -= RATE * slope / np.sqrt(self.grown)
 
     def read(self, docs: list[np.ndarray], learn: bool) -> np.ndarray:
-        """Log-probability of each document, a list of classes that ends with the end's class 0."""
+        """Log-probability of each document, a list of kinds that ends with the end's kind 0."""
         lengths = np.array([len(d) for d in docs])
         width = int(np.clip(lengths.sum() // lengths.max(), 1, STREAMS))
         free, place = [(0, s) for s in range(width)], []
@@ -174,67 +212,115 @@ def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
     return sorted(found, key=lambda w: (-w[1], w[0]))
 
 
-class _Classes:
-    """Word classes in tasks: frequent words by a dictionary, others by their ending."""
+class _Kinds:
+    """Kinds of tokens in tasks: frequent words by a dictionary, others by their ending."""
 
     def __init__(self, frequent: list[tuple[bytes, int]]):
-        head = [END] + [w for w, _ in frequent[:HEAD] if w != END][:HEAD - 1]
-        self.place = {w: i for i, (w, _) in enumerate(frequent)}
-        own = {w: i for i, w in enumerate(head)}
-        self.classes = np.array([own.get(w, ending_class(w)) for w, _ in frequent] + [0])
-        self.counts = np.array([n for _, n in frequent] + [0])
+        ranked = sorted(frequent, key=lambda w: w[0] != END)  # the end first, then by frequency
+        self.place = {w: i for i, (w, _) in enumerate(ranked)}
+        self.kinds = np.array([i if i < HEAD else ending_kind(w) for i, (w, _) in enumerate(ranked)] + [0], dtype=np.int16)
+        self.counts = np.array([n for _, n in ranked] + [0])
 
     def __call__(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Class and place in the vocabulary of each token (unlisted: last), and the unlisted words."""
+        """Kind and place in the vocabulary of each token (unlisted: last), and the unlisted words."""
         at = np.fromiter(map(self.place.get, tokens, [len(self.place)] * len(tokens)), np.int64, len(tokens))
-        classes = self.classes[at]
+        kinds = self.kinds[at]
         rare = np.flatnonzero(at == len(self.place))
         unlisted = [tokens[i] for i in rare.tolist()]
         if unlisted:
-            classes[rare] = [ending_class(w) if w else 0 for w in unlisted]
-        return classes.astype(np.int16), at.astype(np.int32), unlisted
+            kinds[rare] = [ending_kind(w) if w else 0 for w in unlisted]
+        return kinds, at, unlisted
 
 
-def _groups(batches: Iterator[pa.RecordBatch], classes: _Classes) -> Iterator[tuple[list, list]]:
-    """Documents as (other columns, classes, places, unlisted words), about GROUP_TOKENS together."""
-    group, size = [], 0
-    for batch in batches:
-        others = list(zip(*(c.to_pylist() for c in batch.columns[1:]))) or [()] * batch.num_rows
-        for text, other in zip(batch.column(0).to_pylist(), others):
-            group.append((other, *classes([*words(text), END])))
-            size += len(group[-1][1])
-            if size >= GROUP_TOKENS:
-                yield group
-                group, size = [], 0
-    if group:
-        yield group
+def _in_worker(shared) -> _Kinds:
+    """The kinds that a worker process builds once from the broadcast words."""
+    state = shared.value
+    if "kinds" not in state:
+        state["kinds"] = _Kinds(state["frequent"])
+    return state["kinds"]
 
 
-def _in_worker(shared) -> _Classes:
-    """The classes that a worker process builds once from the broadcast words."""
-    state = shared.value
-    if "classes" not in state:
-        state["classes"] = _Classes(state["frequent"])
-    return state["classes"]
+def kind_mass(counts: DataFrame, shared) -> np.ndarray:
+    """Training count of each kind, with 0.1 for each of its words and, in classes of endings, for an unseen one."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass = np.zeros(HEAD + ENDINGS)
+        for batch in batches:
+            kinds, _, _ = _in_worker(shared)(batch.column(0).to_pylist())
+            mass += np.bincount(kinds, batch.column(1).to_numpy() + ADDED, len(mass))
+        yield pa.record_batch([pa.array(range(len(mass)), pa.int32()), pa.array(mass)], ["kind", "mass"])
+
+    mass = np.zeros(HEAD + ENDINGS)
+    mass[HEAD:] = ADDED
+    for r in counts.select("word", "n").mapInArrow(weigh, "kind int, mass double").groupBy("kind").agg(F.sum("mass")).collect():
+        mass[r[0]] += r[1]
+    return mass
+
 
+def numbered(docs: DataFrame, shared, mass: np.ndarray) -> DataFrame:
+    """Documents (text, id, in_training, part) as the kinds of their tokens and what word counts say of them.
 
-def train(docs: DataFrame, shared, text: str, part: Column) -> np.ndarray:
-    """Weights after one pass over all rows of ``docs``, whose ``part`` (0 to 7) says in which round each counts."""
-    weights = Network().flat.astype(float)
+    ``counted`` adds up the log10 counts of listed words, ``shares`` the log10 shares that words have in
+    their classes of endings; both lack the counts of ``unlisted`` words.
+    """
+    log_mass = np.log10(np.maximum(mass, ADDED))
+    pair = pa.struct([("_1", pa.binary()), ("_2", pa.int64())])
+    schema = pa.schema([("id", pa.int64()), ("in_training", pa.bool_()), ("part", pa.int64()), ("n_tokens", pa.int64()),
+                        ("n_known", pa.int64()), ("counted", pa.float64()), ("shares", pa.float64()),
+                        ("unlisted", pa.list_(pair)), ("kinds", pa.binary())])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _in_worker(shared)
+        log_count = np.log10(known.counts + ADDED)
+        log_count[-1] = 0  # looked up by a join
+        for batch in batches:
+            rows = []
+            for text, *other in zip(*(c.to_pylist() for c in batch.columns)):
+                kinds, at, unlisted = known([*words(text), END])
+                by_share = (kinds >= HEAD) | (at == len(known.place))
+                counted = log_count[at]
+                rows.append((*other, len(kinds), len(kinds) - len(unlisted), float(counted.sum()),
+                             float((counted - log_mass[kinds])[by_share].sum()), list(Counter(unlisted).items()), kinds.tobytes()))
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else
+                                  [pa.array([], f.type) for f in schema], schema=schema)
+
+    return docs.mapInArrow(number, "id long, in_training boolean, part long, n_tokens long, n_known long, counted double, "
+                                   "shares double, unlisted array<struct<_1:binary,_2:long>>, kinds binary")
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[tuple]]]:
+    """Kinds of documents, about GROUP_TOKENS together, and their other columns."""
+    docs, others, size = [], [], 0
+    for batch in batches:
+        rest = list(zip(*(c.to_pylist() for c in batch.columns[1:]))) or [()] * batch.num_rows
+        for kinds, other in zip(batch.column(0).to_pylist(), rest):
+            docs.append(np.frombuffer(kinds, dtype=np.int16))
+            others.append(other)
+            size += len(docs[-1])
+            if size >= GROUP_TOKENS:
+                yield docs, others
+                docs, others, size = [], [], 0
+    if docs:
+        yield docs, others
+
+
+def train(docs: DataFrame, mass: np.ndarray) -> np.ndarray:
+    """Weights after one pass over all numbered ``docs``, whose ``part`` (0 to 7) says in which round each counts."""
+    weights = Network.from_counts(mass).flat.astype(float)
     for low, high in ROUNDS:
         def fit(batches: Iterator[pa.RecordBatch], start=weights) -> Iterator[pa.RecordBatch]:
             network, seen = Network(start), 0
-            for group in _groups(batches, _in_worker(shared)):
-                network.read([g[1] for g in group], learn=True)
-                seen += sum(len(g[1]) for g in group)
+            for group, _ in _groups(batches):
+                network.read(group, learn=True)
+                seen += sum(map(len, group))
             if seen:
                 yield pa.record_batch([pa.array(range(len(start)), pa.int32()), pa.array(network.flat.astype(float) * seen),
                                        pa.array([seen] * len(start), pa.int64())], ["i", "x", "seen"])
 
-        rows = (docs.where((part >= low) & (part < high)).select(text).mapInArrow(fit, "i int, x double, seen long")
-                .groupBy("i").agg((F.sum("x") / F.sum("seen")).alias("x")).collect())
-        for r in rows:
-            weights[r["i"]] = r["x"]
+        found = (docs.where((F.col("part") >= low) & (F.col("part") < high)).select("kinds")
+                 .mapInArrow(fit, "i int, x double, seen long")
+                 .groupBy("i").agg((F.sum("x") / F.sum("seen")).alias("x")).toArrow())  # one row for each weight
+        weights = weights.copy()
+        weights[found["i"].to_numpy()] = found["x"].to_numpy()
     return weights
 
 
@@ -246,55 +332,37 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     A null text counts as an empty one, whose only token is the end.  Without training rows both
     scores rest on the added 0.1 alone.
     """
-    sc = docs.sparkSession.sparkContext
-    learned = docs.where(training)
-    counts = materialize(count_words(learned.select(text)))
+    counts = materialize(count_words(docs.where(training).select(text)))
     n_train, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = sc.broadcast({"frequent": frequent_words(counts)})
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass = np.zeros(HEAD + ENDINGS)
-        for batch in batches:
-            classes, _, _ = _in_worker(shared)(batch.column(0).to_pylist())
-            mass += np.bincount(classes, batch.column(1).to_numpy() + ADDED, len(mass))
-        yield pa.record_batch([pa.array(range(len(mass)), pa.int32()), pa.array(mass)], ["class", "mass"])
-
-    mass = np.zeros(HEAD + ENDINGS)
-    mass[0], mass[HEAD:] = 0 if n_types else ADDED, ADDED  # the unseen word of each class of endings
-    for r in counts.select("word", "n").mapInArrow(weigh, "class int, mass double").groupBy("class").agg(F.sum("mass")).collect():
-        mass[r[0]] += r[1]
-    log_mass = np.log10(np.maximum(mass, 1e-300))
-    weights = train(learned, shared, text, F.pmod(F.xxhash64(doc_id, text), F.lit(8)))
+    shared = docs.sparkSession.sparkContext.broadcast({"frequent": frequent_words(counts)})
+    mass = kind_mass(counts, shared)
+    chosen = F.coalesce(training, F.lit(False))
+    texts = docs.select(text, F.col(doc_id).cast("long"), chosen.alias("t"),
+                        F.when(chosen, F.pmod(F.xxhash64(doc_id, text), F.lit(8))).alias("part"))
+    known = materialize(numbered(texts, shared, mass).withColumn("row", F.monotonically_increasing_id()))
+    weights = train(known, mass)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, classes = Network(weights), _in_worker(shared)
-        log_count = np.log10(classes.counts + ADDED)
-        log_count[-1] = 0  # looked up by the join
-        for group in _groups(batches, classes):
-            found = network.read([g[1] for g in group], learn=False) / np.log(10)
-            yield pa.RecordBatch.from_pylist([{
-                "id": other[0], "in_training": other[1], "n_tokens": len(kinds), "n_known": len(kinds) - len(unlisted),
-                "counted": float(log_count[at].sum()), "classes": float(p - log_mass[kinds].sum()),
-                "unlisted": list(Counter(unlisted).items())}
-                for p, (other, kinds, at, unlisted) in zip(found, group)], schema)
-
-    pair = pa.struct([("_1", pa.binary()), ("_2", pa.int64())])
-    schema = pa.schema([("id", pa.int64()), ("in_training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("counted", pa.float64()), ("classes", pa.float64()), ("unlisted", pa.list_(pair))])
-    scored = materialize(docs.select(text, F.col(doc_id).cast("long"), F.coalesce(training, F.lit(False)).alias("t"))
-                         .mapInArrow(read, "id long, in_training boolean, n_tokens long, n_known long, counted double, "
-                                           "classes double, unlisted array<struct<_1:binary,_2:long>>")
-                         .withColumn("row", F.monotonically_increasing_id()))
+        network = Network(weights)
+        for group, others in _groups(batches):
+            found = network.read(group, learn=False) / np.log(10)
+            yield pa.record_batch([*(pa.array(c) for c in zip(*others)), pa.array(found)], names)
+
+    facts = ["row", "id", "in_training", "n_tokens", "n_known", "counted", "shares"]
+    names = [*facts, "chosen"]
+    scored = known.select("kinds", *facts).mapInArrow(
+        read, "row long, id long, in_training boolean, n_tokens long, n_known long, counted double, shares double, chosen double")
     n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("unlisted").alias("u")).select("row", F.col("u._1").alias("word"), F.col("u._2").alias("k"))
+    rare = (known.select("row", F.explode("unlisted").alias("u")).select("row", F.col("u._1").alias("word"), F.col("u._2").alias("k"))
             .join(counts, "word", "left").groupBy("row")
             .agg(F.sum(F.col("k") * F.log10(n + ADDED)).alias("rare"), F.sum(F.when(n > 0, F.col("k")).otherwise(0)).alias("seen")))
-    counted = F.col("counted") + F.coalesce("rare", F.lit(0.0))
+    unlisted = F.coalesce("rare", F.lit(0.0))
     whole = float(np.log10(n_train + ADDED * (n_types + 1)))
-    return scored.drop("unlisted").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(doc_id), "in_training", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), (counted - F.col("n_tokens") * whole).alias("base_score"),
-        (counted + F.col("classes")).alias("score"))
+        F.lit(n_train).cast("long").alias("train_tokens"),
+        (F.col("counted") + unlisted - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("chosen") + F.col("shares") + unlisted).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
