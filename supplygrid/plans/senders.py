@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from supplygrid.functions import as_date, region_from_file_name, safe_ratio
 from supplygrid.operators.periods import month_days
-from supplygrid.plans.context import resolve_as_of
+from supplygrid.operators.repeats import line_counts, repeated_sheets, sheet_classes
+from supplygrid.plans.context import materialize, resolve_as_of
+from supplygrid.sources.facts import load_fulfilment, load_replenishment
 from supplygrid.sources.joins import join_attachments
 from supplygrid.sources.mail import fill_candidates, select_fulfilment
 from supplygrid.sources.tables import Tables
@@ -67,3 +69,21 @@ def late_sheet_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("month", "n_sheets", "n_resent", safe_ratio("first_cs_1", "first_cs").alias("sccf_first"),
                     safe_ratio("final_cs_1", "final_cs").alias("sccf_final"))
             .withColumn("change", F.col("sccf_final") - F.col("sccf_first")))
+
+
+def double_counted_sheets(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Loaded sheets of which an earlier sheet of the feed holds ``min_share`` or more, so reports count lines twice.
+
+    Such sheets were mailed again under another name or on another day; copies under the same name
+    are replaced when sheets are chosen.
+    """
+    tables = Tables(spark, tables_dir)
+    sent = tables.mail.groupBy(F.col("attachment_id").alias("sheet")).agg(F.min("sent_at").alias("sent_at"))
+
+    def repeats(feed: str, lines: DataFrame, qty: str) -> DataFrame:
+        counts = materialize(line_counts(lines, "attachment_id", qty))
+        found = repeated_sheets(counts, materialize(sheet_classes(counts, sent)), min_share)
+        return found.select(F.lit(feed).alias("feed"), F.col("sheet").alias("attachment_id"), F.col("repeats").alias("repeats_id"),
+                            "n_lines", "n_shared", F.col("qty").cast("decimal(28,2)").alias("extra_qty"))
+
+    return repeats("fill", load_fulfilment(tables), "ord_qty").union(repeats("replenishment", load_replenishment(tables), "stock"))

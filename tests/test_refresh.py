@@ -13,7 +13,7 @@ from compare import normalized
 from supplygrid.plans import frames, ingest, jobs
 from supplygrid.sinks.store import ReportStore
 from supplygrid.streaming import incremental, refresh
-from supplygrid.operators.kpi import QMIX, SCCF
+from supplygrid.operators.kpi import ACH, QMIX, SCCF, STOCK
 from supplygrid.sources.tables import Tables
 
 MAIL = ("attachment_id bigint, message_id bigint, sent_at timestamp_ntz, subject string, "
@@ -268,3 +268,25 @@ def test_job_flags_margins_against_national_and_trend_against_benchmark(spark, f
         assert r["below"] == (r["sccf"] is not None and 0.001 <= r["sccf"] <= national)
     trend = rs.read("sccf", "trend")
     assert "below" in trend.columns and trend.where("below").count() >= 1
+
+
+def test_all_kpis_stay_current_in_any_order(spark, data_root, tmp_path):
+    """Lines come before their mail, copies before what they replace, and each run resumes where the last one stopped."""
+    folder, cut = f"{data_root}/sf0.001", dt.datetime(2024, 6, 12)
+    paths = {name: f"{tmp_path}/{name}" for name in ("mail_attachments", "fill_sheet_rows", "rpl_sheet_rows")}
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in paths}
+    late = tables["mail_attachments"].where(F.col("sent_at") >= cut).select("attachment_id")
+    state = refresh.KpiRefresh(spark, Tables(spark, folder), dt.date(2024, 6, 30), f"{tmp_path}/work", [QMIX, ACH, STOCK])
+    for how in ("left_semi", "left_anti"):
+        for name, table in tables.items():
+            join = how if name != "rpl_sheet_rows" else {"left_semi": "left_anti", "left_anti": "left_semi"}[how]
+            table.join(late, "attachment_id", join).coalesce(1).write.parquet(f"{paths[name]}/{how}")
+        refresh.consume(state, f"{paths['mail_attachments']}/*", {"fill": f"{paths['fill_sheet_rows']}/*", "replenishment": f"{paths['rpl_sheet_rows']}/*"})
+    got = state.reports()
+    for kpi, job in (("qmix", jobs.qmix_report_job), ("ach", jobs.ach_report_job), ("stock", jobs.stock_report_job)):
+        want = job(spark, folder)
+        want = want if kpi != "stock" else want.withColumn("below", F.lit(False))
+        want = want.withColumn("value", F.col(kpi).cast("double")).withColumn("kpi", F.lit(kpi)).select(got.columns)
+        assert normalized(got.where(F.col("kpi") == kpi).collect()) == normalized(want.collect())
+    unread = state.store.read("replenishment", "quarantine", "2024-06").agg(F.sum("n_lines")).first()[0]
+    assert unread == ingest.quarantine_replenishment_lines(spark, folder, "2024-06-01", "2024-06-30").where("reason = 'date'").count() > 0
