@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-A model file compiles to one transducer: the normaliser writes ``▁`` for each space and one in
-front of the text, every vocabulary piece is an arc weighted with its negative score, and a
-character outside the vocabulary has arcs for its UTF-8 bytes.  Composed with a text, this
-gives a lattice, whose shortest path in the tropical semiring (weights add along a path, the
-smallest sum wins) is the encoding.
+A model file compiles to one machine.  Each vocabulary piece is an arc, weighted with its negative
+score, that reads the raw characters which the normaliser turns into the piece: a space where the
+piece has ``▁``.  Characters that no piece reads have an arc that writes their UTF-8 bytes, or the
+unknown piece if the model has no bytes.  Composed with a text, the machine gives a lattice, whose
+shortest path in the tropical semiring (weights add along a path, the smallest sum wins) is the
+encoding.
 
 In a model of merged pairs (BPE), two pieces may follow each other only if merging their joint
-text gives those same two pieces; other steps weigh infinity.  Exactly one path is then left
-for a text and for each of its beginnings, and it is the one that the merges produce.
+text gives those same two pieces; other steps weigh infinity.  Exactly one finite path is then left
+for a text and for each of its beginnings, so the search goes on from the first that it finds.
 
 No piece reaches across the start of a word or between two characters that no piece holds side by
 side, so the path of a text is the path of such parts, one after the other, and a worker
@@ -21,7 +22,8 @@ import math
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -34,6 +36,7 @@ from supplygrid.llm import tables
 SPACE = "▁"
 REMEMBERED = 300_000  # results of one kind kept by a worker; beyond it the memory starts anew
 SHORT = 64  # characters of a text whose result is worth keeping: a worker keeps about 200 MB at most
+FALLBACK = 1e6  # weight of characters that no piece reads
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 
 
@@ -62,6 +65,17 @@ def _fields(message: bytes) -> Iterator[tuple[int, object]]:
         at += length
 
 
+class Arc(NamedTuple):
+    reads: str
+    length: int
+    writes: bytes  # piece ids as 32-bit integers
+    weight: float
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"={len(ids)}i", *ids)
+
+
 class _Memory(dict):
     """Results of a function by its argument, worked out when first asked for."""
 
@@ -82,7 +96,7 @@ class Transducer:
     """A compiled model: ``encode`` finds the shortest path of a text, ``decode`` reads pieces back."""
 
     def __init__(self, model: bytes):
-        self.arcs: dict[str, tuple[int, float]] = {}
+        self.arcs: dict[str, Arc] = {}
         self.texts: list[bytes] = []
         byte_ids, self.kind, self.unknown = {}, UNIGRAM, 0
         normalizer = {}
@@ -94,8 +108,9 @@ class Transducer:
                     byte_ids[int(text[3:5], 16)] = i
                     self.texts.append(bytes([int(text[3:5], 16)]))
                 elif kind == NORMAL:
-                    self.arcs[text] = i, -struct.unpack("<f", piece.get(2, bytes(4)))[0]
-                    self.texts.append(text.replace(SPACE, " ").encode())
+                    reads = text.replace(SPACE, " ")
+                    self.arcs[reads] = Arc(reads, len(reads), _packed([i]), -struct.unpack("<f", piece.get(2, bytes(4)))[0])
+                    self.texts.append(reads.encode())
                 else:
                     self.unknown = i if kind == UNKNOWN else self.unknown
                     self.texts.append(" ⁇ ".encode() if kind == UNKNOWN else b"")
@@ -105,42 +120,49 @@ class Transducer:
                 normalizer = dict(_fields(value))
         if normalizer.get(2) or normalizer.get(4, 1) or self.kind not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models that keep all characters and spaces are supported")
-        self.front = SPACE if normalizer.get(3, 1) else ""
+        self.front = " " if normalizer.get(3, 1) else ""
         self.byte_ids = [byte_ids[b] for b in range(256)] if len(byte_ids) == 256 else None
-        self.lattice = ahocorasick.Automaton()  # finds all arcs that fit a text
-        for piece, (i, weight) in self.arcs.items():
-            self.lattice.add_word(piece, (piece, len(piece), i, weight))
-        self.lattice.make_automaton()
+        self.pieces = ahocorasick.Automaton()  # finds all piece arcs that fit a text
+        for reads, arc in self.arcs.items():
+            self.pieces.add_word(reads, arc)
+        self.pieces.make_automaton()
         self.neighbours = {p[i:i + 2] for p in self.arcs for i in range(len(p) - 1)}
         joined = {c for pair in self.neighbours for c in pair}
-        across = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.arcs)
+        across = any(re.search("[^ ] ", p) for p in self.arcs)
         alone = "".join(re.escape(c) for c in "\n\t" if c not in joined)
-        self.words = (re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|[{alone or SPACE}]", re.DOTALL)
+        self.words = (re.compile(f" +[^ {alone}]*|[^ {alone}]+|[{alone or ' '}]", re.DOTALL)
                       if not across else re.compile(".+", re.DOTALL))
         self.follows = _Memory(lambda pair: self._merge(pair[0] + pair[1]) == [*pair])
-        self.parts = _Memory(self._part)
+        self.parts = _Memory(self._shortest_path)
         self.known = _Memory(self._word)
 
     def _merge(self, text: str) -> list[str]:
         """Pieces that BPE makes of a text: join the neighbours of lowest weight, leftmost first."""
-        arcs, none = self.arcs, (0, math.inf)
+        arcs, none = self.arcs, Arc("", 0, b"", math.inf)
         parts = list(text)
-        costs = [arcs.get(a + b, none)[1] for a, b in zip(parts, parts[1:])]
+        costs = [arcs.get(a + b, none).weight for a, b in zip(parts, parts[1:])]
         while costs and (cost := min(costs)) < math.inf:
             i = costs.index(cost)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del costs[i]
             if i:
-                costs[i - 1] = arcs.get(parts[i - 1] + parts[i], none)[1]
+                costs[i - 1] = arcs.get(parts[i - 1] + parts[i], none).weight
             if i < len(costs):
-                costs[i] = arcs.get(parts[i] + parts[i + 1], none)[1]
+                costs[i] = arcs.get(parts[i] + parts[i + 1], none).weight
         return parts
 
-    def _shortest_path(self, text: str) -> list[int]:
-        """Piece ids of the best path of a text whose characters all have arcs."""
+    def _composed(self, part: str) -> Iterable[tuple[int, Arc]]:
+        """The lattice of a part of a text: (position of its last character, arc) of every arc that fits, by position."""
+        if part[0] in self.arcs:
+            return self.pieces.iter(part)
+        ids = [self.byte_ids[b] for b in part.encode()] if self.byte_ids else [self.unknown]
+        return [(len(part) - 1, Arc(part, len(part), _packed(ids), FALLBACK))]
+
+    def _shortest_path(self, part: str) -> bytes:
+        """What the best path of a part writes; pieces read either all of its characters or none."""
         merged, follows = self.kind == BPE, self.follows
-        cost, last = [0.0] + [math.inf] * len(text), [("", 0, 0, 0.0)] * (len(text) + 1)
-        for end, arc in self.lattice.iter(text):
+        cost, last = [0.0] + [math.inf] * len(part), [Arc("", 0, b"", 0.0)] * (len(part) + 1)
+        for end, arc in self._composed(part):
             end += 1
             if merged and cost[end] < math.inf:
                 continue  # no second path leads here
@@ -150,22 +172,14 @@ class Transducer:
             total = cost[start] + arc[3]
             if total < cost[end]:
                 cost[end], last[end] = total, arc
-        ids, at = [], len(text)
+        written, at = [], len(part)
         while at:
-            ids.append(last[at][2])
+            written.append(last[at][2])
             at -= last[at][1]
-        return ids[::-1]
-
-    def _part(self, part: str) -> bytes:
-        """Piece ids, as 32-bit integers, of characters that all have arcs or all lack one."""
-        if part[0] in self.arcs:
-            ids = self._shortest_path(part)
-        else:
-            ids = [self.byte_ids[b] for b in part.encode()] if self.byte_ids else [self.unknown]
-        return struct.pack(f"={len(ids)}i", *ids)
+        return b"".join(written[::-1])
 
     def _word(self, word: str) -> bytes:
-        """Piece ids of a word, cut where no piece holds both neighbours (characters without arcs stay together)."""
+        """What the best path of a word writes, cut where no piece reads both neighbours (characters without pieces stay together)."""
         arcs, neighbours, start, path = self.arcs, self.neighbours, 0, []
         for i in range(1, len(word)):
             if word[i - 1:i + 1] not in neighbours and (word[i - 1] in arcs or word[i] in arcs):
@@ -176,7 +190,7 @@ class Transducer:
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
-        words = self.words.findall((self.front + text).replace(" ", SPACE))
+        words = self.words.findall(self.front + text.replace(SPACE, " "))  # the normaliser writes both alike
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
