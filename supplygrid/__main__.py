@@ -1,8 +1,11 @@
 """Run one report job from the command line and write its result as Parquet.
 
     spark-submit --py-files supplygrid.zip -m supplygrid sccf_report_job <tables folder> <output> \
-        [--as-of 2024-06-30] [--store <report store>] [--facts-dir <curated facts>]
+        [--as-of 2024-06-30] [--store <report store>] [--facts-dir <curated facts>] \
+        [--work <state of a streaming job>]
 
+The output folder must not exist yet.  A streaming job goes on where the last run with the same ``--work``
+folder stopped.
 ``python -m supplygrid --list`` prints the job names.
 """
 
@@ -14,10 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from supplygrid.plans import frames, ingest, jobs, trends
+from supplygrid.plans import frames, history, ingest, jobs, senders, supply, trends
 from supplygrid.streaming import incremental, refresh
 
-MODULES = (ingest, frames, trends, jobs, incremental, refresh)
+MODULES = (ingest, frames, trends, jobs, history, senders, supply, incremental, refresh)
 
 
 def job_functions() -> dict:
@@ -44,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of")
     parser.add_argument("--store")
     parser.add_argument("--facts-dir")
+    parser.add_argument("--work")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = job_functions()
@@ -53,13 +57,13 @@ def main(argv: list[str] | None = None) -> int:
     fn = available[args.job]
     params = inspect.signature(fn).parameters
     kwargs = {}
-    for key, value in (("as_of", args.as_of), ("store", args.store), ("facts_dir", args.facts_dir)):
+    for key, value in (("as_of", args.as_of), ("store", args.store), ("facts_dir", args.facts_dir), ("work", args.work)):
         if value is not None:
             if key not in params:
                 parser.error(f"{args.job} takes no --{key.replace('_', '-')}")
             kwargs[key] = value
     spark = SparkSession.builder.appName(f"supplygrid {args.job}").getOrCreate()
-    fn(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.output)
+    fn(spark, args.tables_dir, **kwargs).write.parquet(args.output)
     return 0
 
 

@@ -48,9 +48,9 @@ def skipped_fill_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
-    """Write a fact table partitioned by day and read it back with its own schema."""
+    """Write a fact table partitioned by day to a new folder and read it back with its own schema."""
     schema = df.schema
-    df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    df.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
 
@@ -62,7 +62,7 @@ def load_replenishment(spark: SparkSession, tables_dir: str, start=None, end=Non
     ``<out>/lines`` partitioned by ``day``; lines whose date does not parse
     land in the null-``day`` partition with their raw text, which is then
     copied to the ``<out>/quarantine`` table.  The facts are the other
-    partitions, read back with a partition filter.
+    partitions, read back with a partition filter.  ``out`` must not hold an earlier load.
     """
     a, b = _dates(start, end)
     tables = Tables(spark, tables_dir)
@@ -71,13 +71,13 @@ def load_replenishment(spark: SparkSession, tables_dir: str, start=None, end=Non
         *src.RPL_FACT_COLUMNS, F.when(F.col("day").isNull(), F.col("raw_date")).alias("raw_date"))
     stored = write_by_day(lines, f"{out}/lines")
     (stored.where(F.col("day").isNull()).select("attachment_id", "raw_date")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+     .write.parquet(f"{out}/quarantine"))
     return stored.where(F.col("day").isNotNull()).select(*src.RPL_FACT_COLUMNS)
 
 
 def load_fulfilment(spark: SparkSession, tables_dir: str, start=None, end=None,
                     out: str | None = None) -> DataFrame:
-    """Fill facts of sheets dated (by file name) in [start, end], stored by day."""
+    """Fill facts of sheets dated (by file name) in [start, end], stored by day in ``out``, which must not hold an earlier load."""
     a, b = _dates(start, end)
     out = out or work_path(spark, "fulfilment")
     return write_by_day(src.load_fulfilment(Tables(spark, tables_dir), a, b), f"{out}/facts")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from supplygrid.__main__ import job_functions, main
 
 
 def test_jobs_are_listed(capsys):
     jobs = job_functions()
-    for name in ("sccf_matrix", "sccf_report_job", "streaming_sccf_refresh", "load_replenishment"):
+    for name in ("sccf_matrix", "sccf_report_job", "streaming_sccf_refresh", "streaming_kpi_refresh", "load_replenishment",
+                 "backfill_kpi_history", "double_counted_sheets", "stock_transfer_plan"):
         assert name in jobs
     assert "run_report" not in jobs and "period_frames" not in jobs
     assert main(["--list"]) == 0
@@ -17,4 +21,8 @@ def test_jobs_are_listed(capsys):
 def test_job_writes_parquet(spark, data_root, tmp_path):
     out = str(tmp_path / "trend")
     assert main(["sccf_trend", f"{data_root}/sf0.001", out, "--as-of", "2024-05-31"]) == 0
-    assert spark.read.parquet(out).count() > 0
+    rows = spark.read.parquet(out).count()
+    assert rows > 0
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["sccf_trend", f"{data_root}/sf0.001", out])
+    assert spark.read.parquet(out).count() == rows
