@@ -147,4 +147,10 @@ def test_search_equals_brute_force(spark, monkeypatch, shard, few):
 def test_only_usable_vectors_take_part(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [1.0, None]), (4, [float("nan")]), (5, [float("inf"), 1.0]), (6, [])]
     df = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>")
-    assert sorted(map(tuple, impact_search.whole_numbers(df).collect())) == [(1, [128, -1]), (6, [])]
+    assert sorted(map(tuple, impact_search.whole_numbers(df).collect())) == [(1, [128, -1]), (1, [128, -1]), (6, [])]
+
+
+def test_every_row_of_a_repeated_vector_is_a_match(spark):
+    df = spark.createDataFrame([(0, [1]), (0, [1]), (1, [3]), (1, [3]), (2, [2]), (1, [9])], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, impact_search.search(df, df.where("vec_id = 0"), 4).collect()))
+    assert got == [(0, 1, 1, 9), (0, 2, 1, 3), (0, 3, 1, 3), (0, 4, 2, 2)]
