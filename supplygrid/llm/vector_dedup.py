@@ -1,16 +1,17 @@
-"""Near duplicates among embeddings by a pigeonhole join over subspaces.
-
-Unit vectors with cosine c are sqrt(2 - 2c) apart.  After a random rotation the coordinates are
-split into BLOCKS, each with a share of that squared distance in proportion to its width: a
-pair within the whole distance keeps to the share in at least one block.  In every block a grid
-over two coordinates brings such pairs to the same or to neighbouring cells.  A task compares
-the block's coordinates first and verifies what is left by the exact cosine; a pair counts only
-in the first block that finds it.
+"""Near duplicates among embeddings: every pair of a label, compared first in a small subspace.
+
+Unit vectors with cosine c are sqrt(2 - 2c) apart, and no further apart in any subspace.  The vectors of
+a label are dealt to blocks, and a task compares two blocks tile by tile: first a few coordinates after a
+random rotation, which rule out nearly all pairs, then the exact cosine of what is left.
+
+A vector is sent once for each block of its label, as it is stored, so few and large blocks keep the
+shuffle small.  Pairs are never stored: a task reports each vector's links and one vector that it reaches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,66 +19,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplygrid.llm import tables
-from supplygrid.llm.links import blocks, compare, components, each_group, group_sizes, meeting, report
+from supplygrid.llm.links import blocks, compare, components, each_group, group_sizes
 from supplygrid.plans.context import materialize
 
 COSINE = 0.98
-BLOCKS = 4
-BLOCK_ROWS = 1000  # of one cell compared with as many others at a time
-_SLACK = 1e-9  # for rounding, in squared distance
-# A pair in two cells meets in the cell of one of them: these and their opposites are all neighbours.
-_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-_KEYS = ["label", "width", "block", "x", "y"]
+BLOCK_ROWS = 65536
+TILE_ROWS = 1024
+SUBSPACE = 16  # coordinates compared first
+_SLACK = 1e-4  # for rounding to single precision, in squared distance
+_KEYS = ["label", "width"]
 
 
+@cache
 def rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
 
 
-def subspaces(width: int, cosine: float) -> list[tuple[slice, float]]:
-    """Coordinates of each block and the squared distance that it may use up."""
-    edges = np.linspace(0, width, min(BLOCKS, width) + 1).astype(int)
-    return [(slice(a, b), (2 - 2 * cosine) * (b - a) / width + _SLACK) for a, b in zip(edges, edges[1:])]
-
-
-def _cells(cosine: float):
-    """Each vector, rotated to unit length, in its own cell and those that it visits, of every block."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.iloc[start:start + 500]
-                for width, some in rows.groupby(rows["vector"].str.len()):
-                    vectors = np.stack(some["vector"]).astype(float)
-                    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation(width)
-                    for block, (at, budget) in enumerate(subspaces(width, cosine)):
-                        cell = np.floor(vectors[:, at] / np.sqrt(budget)).astype(np.int64)
-                        y = cell[:, 1] if cell.shape[1] > 1 else cell[:, 0] * 0
-                        for dx, dy in _STEPS if cell.shape[1] > 1 else _STEPS[::3]:
-                            yield pd.DataFrame({"id": some["id"], "label": some["label"], "width": width,
-                                                "block": block, "x": cell[:, 0] + dx, "y": y + dy,
-                                                "visits": bool(dx or dy), "vector": list(vectors)})
-
-    return run
+def units(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(float)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def join_links(best: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``best``, the smallest row that each row reaches, after adding links between the rows ``a`` and ``b``."""
+    while (apart := best[a] != best[b]).any():
+        a, b = a[apart], b[apart]
+        low = np.minimum(best[a], best[b])
+        np.minimum.at(best, best[a], low)
+        np.minimum.at(best, best[b], low)
+        while (best != best[best]).any():
+            best = best[best]
+    return best
+
+
+def _links(vectors: np.ndarray, lower: np.ndarray | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links and the smallest row that it reaches; with ``lower``, links from these rows to the others only."""
+    n, turn = len(vectors), rotation(vectors.shape[1])[:, :SUBSPACE]
+    tiles = [rows[i:i + TILE_ROWS] for rows in ([np.arange(n)] if lower is None else [np.flatnonzero(lower), np.flatnonzero(~lower)])
+             for i in range(0, len(rows), TILE_ROWS)]
+    some = [(units(vectors[rows]) @ turn).astype(np.float32) for rows in tiles]
+    square = [(x ** 2).sum(axis=1, keepdims=True) for x in some]
+    left = [np.hstack([-2 * x, s, np.ones_like(s)]) for x, s in zip(some, square)]  # left @ right: squared distances
+    right = [np.hstack([x, np.ones_like(s), s]).T for x, s in zip(some, square)]
+    counts, best = np.zeros(n, dtype=np.int64), np.arange(n)
+    for i, mine in enumerate(tiles):
+        for j in range(i, len(tiles)):
+            if lower is not None and lower[mine[0]] == lower[tiles[j][0]]:
+                continue
+            near = left[i] @ right[j] <= 2 - 2 * cosine + _SLACK
+            if i == j:
+                np.fill_diagonal(near, False)
+            if not near.any():
+                continue
+            a, b = mine[near.any(axis=1)], tiles[j][near.any(axis=0)]
+            linked = (units(vectors[a]) @ units(vectors[b]).T >= cosine - 1e-14) & (a[:, None] != b[None, :])
+            counts[a] += linked.sum(axis=1)
+            if i != j:
+                counts[b] += linked.sum(axis=0)
+            rows, columns = np.nonzero(linked)
+            best = join_links(best, a[rows], b[columns])
+    return counts, best
 
 
 def _find(cosine: float):
     def run(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for group, lower in each_group(part, _KEYS):
-            vectors, visits = np.stack(group["vector"]), group["visits"].to_numpy()
-            found = meeting(len(group), lower) & ~(visits[:, None] & visits[None, :])
-            for block, (at, budget) in enumerate(subspaces(vectors.shape[1], cosine)):
-                some = vectors[:, at]
-                square = (some ** 2).sum(axis=1)
-                near = square[:, None] + square[None, :] - 2 * some @ some.T <= budget
-                mine = block == group["block"].iat[0]
-                found &= near if mine else ~near
-                if mine or not found.any():
-                    break
-            if found.any():
-                found &= vectors @ vectors.T >= cosine - 1e-14
-                if found.any():
-                    yield report(group["id"].to_numpy(), found)
+            ids = group["id"].to_numpy()
+            counts, best = _links(np.stack(group["vector"]), lower, cosine)
+            yield pd.DataFrame({"id": ids, "n_links": counts, "root": ids[best]})[counts > 0]
 
     return run
 
@@ -92,11 +102,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     once = vectors.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
     usable = ("v.label is not null and size(v.embedding) > 0 and exists(v.embedding, x -> x <> 0) and "
               "forall(v.embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    cells = (once.where(usable).select(F.col("vec_id").alias("id"), F.col("v.label").cast("string").alias("label"),
-                                       F.col("v.embedding").cast("array<double>").alias("vector"))
-             .mapInPandas(_cells(cosine), "id long, label string, width int, block int, x long, y long, "
-                                          "visits boolean, vector array<double>"))
-    found = materialize(compare(blocks(cells, _KEYS, "id", BLOCK_ROWS, 5 * BLOCK_ROWS, group_sizes(cells, _KEYS)), _find(cosine)))
+    rows = once.where(usable).select(F.col("vec_id").alias("id"), F.col("v.label").cast("string").alias("label"),
+                                     F.size("v.embedding").alias("width"), F.col("v.embedding").alias("vector"))
+    sizes = group_sizes(vectors.select(F.col("label").cast("string").alias("label"), F.size("embedding").alias("width")), _KEYS)
+    found = materialize(compare(blocks(rows, _KEYS, "id", BLOCK_ROWS, BLOCK_ROWS // 8, sizes), _find(cosine)))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return (once.select("vec_id").join(counts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
             .join(components(found).withColumnRenamed("id", "vec_id"), "vec_id", "left")

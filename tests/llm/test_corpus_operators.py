@@ -6,11 +6,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from supplygrid.llm import chat_format, shingle_join, source_mix, vector_dedup
-from supplygrid.llm.links import components
+from supplygrid.llm.links import compare, components
 
 
 def linked(ids: list[int], pairs: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
@@ -81,7 +82,10 @@ def test_pairs_at_the_threshold_meet_in_the_deepest_buckets():
     assert len(shingle_join.describe(tokens, shingle_join.runs_needed(0.4))[1]) == shingle_join.runs_needed(0.4)
 
 
-def test_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block, tile", [(65536, 1024), (30, 7)])
+def test_vectors_equal_brute_force(spark, monkeypatch, block, tile):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_dedup, "TILE_ROWS", tile)
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((8, 16))
     rows = [(i, (centres[i % 8] + draw.standard_normal(16) * 0.17).tolist(), i % 2) for i in range(200)]
@@ -93,6 +97,14 @@ def test_vectors_equal_brute_force(spark):
     assert pairs and got == linked([r[0] for r in rows + odd], pairs)
 
 
+def test_vectors_are_sent_once_for_each_block(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(vector_dedup, "compare", lambda rows, find: sent.append(rows.count()) or compare(rows, find))
+    rows = [(i, np.random.default_rng(i).standard_normal(16).tolist(), i % 2) for i in range(400)]
+    vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sent == [400]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(6)
     rows = [(i, "w " * rnd.randint(1, 60), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(5000)]
