@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplygrid.functions import as_date, region_from_file_name, safe_ratio
 from supplygrid.operators.periods import month_days
-from supplygrid.operators.repeats import line_counts, repeated_sheets, sheet_classes
+from supplygrid.operators.repeats import line_counts, line_keys, repeated_sheets, sheet_classes
 from supplygrid.plans.context import materialize, resolve_as_of
 from supplygrid.sources.facts import load_fulfilment, load_replenishment
 from supplygrid.sources.joins import join_attachments
@@ -81,8 +81,8 @@ def double_counted_sheets(spark: SparkSession, tables_dir: str, min_share: float
     sent = tables.mail.groupBy(F.col("attachment_id").alias("sheet")).agg(F.min("sent_at").alias("sent_at"))
 
     def repeats(feed: str, lines: DataFrame, qty: str) -> DataFrame:
-        counts = materialize(line_counts(lines, "attachment_id", qty))
-        found = repeated_sheets(counts, materialize(sheet_classes(counts, sent)), min_share)
+        classes = materialize(sheet_classes(line_keys(lines, "attachment_id", qty), sent))
+        found = repeated_sheets(line_counts(lines, "attachment_id", qty), classes, min_share)
         return found.select(F.lit(feed).alias("feed"), F.col("sheet").alias("attachment_id"), F.col("repeats").alias("repeats_id"),
                             "n_lines", "n_shared", F.col("qty").cast("decimal(28,2)").alias("extra_qty"))
 

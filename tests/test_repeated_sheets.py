@@ -50,6 +50,14 @@ def test_made_up_sheets(spark, min_share):
     assert got == all_pairs(lines, sent, 2, min_share)
 
 
+def test_lines_are_counted_by_number(spark):
+    """Texts of lines don't travel, and a null is not an absent value."""
+    rows = [(1, None, "A", None), (1, None, "A", None), (1, "A", None, None), (2, "A", None, None)]
+    counts = line_counts(spark.createDataFrame(rows, "id long, town string, basepack string, stock decimal(18,2)"), "id", "stock")
+    assert dict(counts.dtypes)["line"] == "bigint"
+    assert sorted((r["sheet"], r["n"]) for r in counts.collect()) == [(1, 1), (1, 2), (2, 1)]
+
+
 @pytest.mark.parametrize("resent", [False, True])
 def test_loaded_sheets(spark, data_root, resent, tmp_path):
     folder = f"{data_root}/sf0.001"
