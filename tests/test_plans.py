@@ -44,3 +44,7 @@ def test_period_count_does_not_add_jobs(spark, sf001):
         return len(sc.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(dt.date(2024, 6, 30)) <= jobs_for(dt.date(2024, 6, 5))  # 25 periods more
+
+
+def test_target_sums_come_to_the_cells(spark, sf001):
+    assert "FullOuter" not in plan_text(frames.period_frames(spark, sf001, SCCF))
