@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplygrid.functions import day_label, month_text, tdp_label
 from supplygrid.operators.flags import below_benchmark
-from supplygrid.operators.frame import frame_values
+from supplygrid.operators.frame import frame_values, with_members
 from supplygrid.operators.kpi import Kpi, cell_sums
 from supplygrid.operators.targets import level, member_rollups
 from supplygrid.operators.trend import with_subtotals
@@ -43,26 +43,24 @@ def frames_of_months(daily: DataFrame, targets: DataFrame, kpi: Kpi, stored: Seq
     labels = [day_label("day")]
     if not kpi.daily_only:
         labels += [F.concat(month_text("day"), F.lit("-MTD")), tdp_label("day")]
-    cells = cell_sums(daily.withColumn("period", F.explode(F.array(*labels))).where(~F.col("period").isin(list(stored))),
-                      kpi.measures, ["period", "basepack", "town"])
-    periods = cells.select("period")
+    labelled = daily.withColumn("period", F.explode(F.array(*labels))).where(~F.col("period").isin(list(stored)))
+    cells = cell_sums(labelled, kpi.measures, ["period", "basepack", "town"]).withColumn("month", month_of("period"))
+    periods = labelled.select("period")
     if not kpi.daily_only:
         months = daily.select(month_text("day").alias("month")).union(targets.select("month")).distinct()
         periods = periods.union(months.select(F.explode(F.array(*_rolling(F.col("month"))))))
     periods = periods.distinct().withColumn("month", month_of("period"))
 
     rollups = member_rollups(targets, "month")
-    bp = level(rollups, 1).select("month", "basepack", F.col("tgt_cr").alias("bp_tgt_cr"))
+    bp = level(rollups, 1).select("month", "basepack", "category", F.col("tgt_cr").alias("bp_tgt_cr"))
     tw = level(rollups, 2).select("month", "town", F.col("tgt_cr").alias("town_tgt_cr"))
     frame = cells
     if kpi.uses_cell_target:
         cell = level(rollups, 0).select("month", "basepack", "town", "tgt_cs")
-        frame = frame.withColumn("month", month_of("period")).join(cell, ["month", "basepack", "town"], "left").drop("month")
-    frame = (frame.join(bp.join(periods, "month").drop("month"), ["period", "basepack"], "full")
-             .join(tw.join(periods, "month").drop("month"), ["period", "town"], "full")
-             .withColumn("month", month_of("period"))
-             .join(level(rollups, 1).select("month", "basepack", "category"), ["month", "basepack"], "left")
-             .join(targets.groupBy("month").agg(F.sum("tgt_cr").alias("tot_tgt_cr")), "month", "left"))
+        frame = frame.join(cell, ["month", "basepack", "town"], "left")
+    frame = with_members(frame, labelled, {"basepack": bp, "town": tw}, lambda sums: sums.join(periods, "month"), "month")
+    totals = targets.groupBy("month").agg(F.sum("tgt_cr").alias("tot_tgt_cr"))
+    frame = frame.join(F.broadcast(totals), "month", "left")
     return frame_values(frame, kpi)
 
 
@@ -76,7 +74,7 @@ def month_benchmarks(daily: DataFrame, targets: DataFrame, kpi: Kpi) -> DataFram
 
 def flag_months(rows: DataFrame, kpi: Kpi, benchmarks: DataFrame, month: Column) -> DataFrame:
     """Adds ``below`` to rows against the benchmark of their month."""
-    marked = rows.withColumn("month", month).join(benchmarks, "month", "left")
+    marked = rows.withColumn("month", month).join(F.broadcast(benchmarks), "month", "left")
     return marked.withColumn("below", below_benchmark(F.col(kpi.name), F.col("benchmark"))).drop("month", "benchmark")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from supplygrid.operators import months
 from supplygrid.operators.kpi import SCCF
 from supplygrid.plans import frames, trends
 
@@ -48,3 +49,13 @@ def test_period_count_does_not_add_jobs(spark, sf001):
 
 def test_target_sums_come_to_the_cells(spark, sf001):
     assert "FullOuter" not in plan_text(frames.period_frames(spark, sf001, SCCF))
+
+
+def test_target_sums_of_all_months_come_to_the_cells(spark):
+    daily = spark.createDataFrame([(dt.date(2024, 6, 1), "A", "T", 2, 1)], "day date, basepack string, town string, ord_qty long, inv_qty long")
+    targets = spark.createDataFrame([(dt.date(2024, 6, 1), "C", "U", "B", 1, 1)],
+                                    "target_month date, category string, town string, basepack string, tgt_cs long, tgt_cr long")
+    rows = months.frames_of_months(daily, months.monthly_targets(targets), SCCF)
+    assert "FullOuter" not in plan_text(rows)
+    found = {(r["basepack"], r["town"]) for r in rows.where("period = '2024-06-MTD'").collect()}
+    assert found == {("A", "T"), ("B", "unspecified"), ("unspecified", "U")}
