@@ -227,7 +227,7 @@ def encode(text: Column | str, model_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = compiled()
-        for texts in batches:
+        for texts in tables.slices(batches):
             yield _lists([transducer.encode(t or "") for t in texts.to_pylist()])
 
     return run(text)
@@ -245,7 +245,7 @@ def round_trip(text: Column | str, model_path: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = compiled()
-        for texts in batches:
+        for texts in tables.slices(batches):
             ids = [transducer.encode(t or "") for t in texts.to_pylist()]
             yield pa.StructArray.from_arrays([_lists(ids), pa.array(map(transducer.decode, ids), pa.string())], ["ids", "decoded"])
 
@@ -259,7 +259,7 @@ def decode(ids: Column | str, model_path: str) -> Column:
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = compiled()
-        for lists in batches:
+        for lists in tables.slices(batches):
             values, at = lists.flatten().to_numpy(zero_copy_only=False), 0
             out = []
             for n in lists.value_lengths().to_pylist():

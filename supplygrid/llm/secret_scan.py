@@ -82,7 +82,7 @@ def learn_models(samples: DataFrame, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.zeros((2, STATES * STATES), dtype=np.int64)
-        for batch in batches:
+        for batch in tables.slices(batches):
             texts = batch.column(0).to_pylist()
             if given:
                 pairs = ((m[0], bool(label)) for t, label in zip(texts, batch.column(1).to_pylist())
@@ -124,7 +124,7 @@ def secret_spans(text: Column | str, ratio: np.ndarray, margin: float = MARGIN)
     @F.arrow_udf(SPANS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for texts in batches:
+        for texts in tables.slices(batches):
             yield pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t, ratio, margin)]
                             if t else [] for t in texts.to_pylist()], kind)
 
@@ -135,7 +135,7 @@ def redact(text: Column | str, ratio: np.ndarray, margin: float = MARGIN, mark:
     """The text with every secret replaced by ``mark`` (overlapping ones by a single mark)."""
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in tables.slices(batches):
             out = []
             for t in texts.to_pylist():
                 pieces, at = [], 0
