@@ -59,7 +59,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     found = language_id.identify("text", language_id.learn_profiles(docs.where(~held_out)))
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     tried = lettered.where(held_out & F.col("lang").isNotNull()).select("lang", length_class("text").alias("length"), found.alias("found"))
-    least = least_score(tables.stored(tried.where("found.lang = lang").select("length", "found.score")))
+    tried = tables.stored(tried)  # else the filter identifies texts by itself, with a second Python worker for each task
+    least = least_score(tried.where("found.lang = lang").select("length", "found.score"))
     return lettered.where((length_class("text") == 0) | (found["score"] >= least))
 
 
